@@ -5,7 +5,7 @@ Used by the command line (``python -m staymart``) and the tests.
 
 from __future__ import annotations
 
-from staymart.plans import calendar, listings, scores, warehouse
+from staymart.plans import calendar, listings, reviews, scores, warehouse
 
 JOBS = {
     # warehouse
@@ -60,6 +60,24 @@ JOBS = {
     "sentiment_by_price_band": scores.sentiment_by_price_band_job,
     "review_scores_ingest": scores.review_scores_ingest,
     "scores_csv_export": scores.scores_csv_export,
+    # review dumps
+    "parse_review_dumps": reviews.parse_review_dumps,
+    "review_header_quarantine": reviews.review_header_quarantine,
+    "review_preamble_lines": reviews.review_preamble_lines,
+    "review_encoding_anomalies": reviews.review_encoding_anomalies,
+    "listing_review_recency": reviews.listing_review_recency,
+    "review_volume_by_city_month": reviews.review_volume_by_city_month,
+    "review_length_distribution": reviews.review_length_distribution,
+    "duplicate_review_texts": reviews.duplicate_review_texts,
+    "review_token_frequency": reviews.review_token_frequency,
+    "lexicon_coverage_by_city": reviews.lexicon_coverage_by_city,
+    "review_keyword_search": reviews.review_keyword_search,
+    "top_reviewed_listings_per_city": reviews.top_reviewed_listings_per_city,
+    "score_reviews": reviews.score_reviews,
+    "reviews_to_listing_sentiment": reviews.reviews_to_listing_sentiment,
+    "monthly_sentiment_trend": reviews.monthly_sentiment_trend,
+    "reviews_to_facts": reviews.reviews_to_facts,
+    "review_csv_export": reviews.review_csv_export,
 }
 
 # Jobs whose result equals the reference SQL of another name.

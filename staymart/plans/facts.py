@@ -33,15 +33,16 @@ def listing_sentiment(scores: DataFrame, positive: float = POSITIVE_THRESHOLD, n
     """
     s = F.col("sentiment")
     counts = (
-        scores.where(F.col("listing_id").isNotNull() & s.isNotNull())
-        .where((s >= F.lit(positive)) | (s <= F.lit(negative)))
+        scores.where(F.col("listing_id").isNotNull())
         .groupBy("listing_id")
         .agg(
             F.count_if(s >= F.lit(positive)).alias("sentiment_positive"),
             F.count_if(s <= F.lit(negative)).alias("sentiment_negative"),
         )
     )
-    return counts
+    # Filtering after the aggregate keeps a computed score from being re-evaluated
+    # in a pushed-down filter; neutral-only listings drop out here.
+    return counts.where((F.col("sentiment_positive") > 0) | (F.col("sentiment_negative") > 0))
 
 
 def calendar_prices(calendar: DataFrame) -> DataFrame:
