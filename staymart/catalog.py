@@ -78,6 +78,8 @@ JOBS = {
     "monthly_sentiment_trend": reviews.monthly_sentiment_trend,
     "reviews_to_facts": reviews.reviews_to_facts,
     "review_csv_export": reviews.review_csv_export,
+    "review_dump_text_roundtrip": reviews.review_dump_text_roundtrip,
+    "listings_csv_roundtrip": listings.listings_csv_roundtrip,
 }
 
 # Jobs whose result equals the reference SQL of another name.

@@ -296,3 +296,13 @@ def listings_validation(spark: SparkSession, source: str) -> DataFrame:
 def listings_without_calendar_job(spark: SparkSession, source: str) -> DataFrame:
     i = Inputs(spark, source)
     return listings_without_calendar(i.listings(), i.calendar())
+
+
+def listings_csv_roundtrip(spark: SparkSession, source: str) -> DataFrame:
+    """Write one listings CSV per city and read all of them back by header name."""
+    from staymart.session import run_folder
+    from staymart.sources import csv_files
+
+    folder = run_folder(spark, "listings-csv")
+    csv_files.write_listings_by_city(Inputs(spark, source).listings(), folder)
+    return csv_files.read_listings(spark, folder)

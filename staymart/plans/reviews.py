@@ -18,7 +18,7 @@ from staymart.operators.records import assemble
 from staymart.operators.sentiment import score
 from staymart.plans.facts import listing_sentiment
 from staymart.session import run_folder
-from staymart.sources import csv_files
+from staymart.sources import csv_files, text_dumps
 from staymart.sources.tables import Inputs
 
 
@@ -306,3 +306,11 @@ def review_csv_export(spark: SparkSession, source: str) -> DataFrame:
     folder = run_folder(spark, "parsed-reviews")
     csv_files.write_reviews(_parsed(spark, source).select("listing_id", "review"), folder)
     return csv_files.read_reviews(spark, folder)
+
+
+def review_dump_text_roundtrip(spark: SparkSession, source: str) -> DataFrame:
+    """Write the dumps as ISO-8859-1 text files, read them back as numbered, decoded lines."""
+    folder = run_folder(spark, "review-dumps")
+    text_dumps.write_dumps(_lines(spark, source), folder)
+    back = text_dumps.read_dumps(spark, folder)
+    return back.select("file", "line_no", rt.decode_latin1(F.col("line")).alias("line"))

@@ -30,6 +30,11 @@ DIALECT = {
 }
 
 
+# Reading with a NUL character as the null marker makes an empty unquoted field NULL
+# while a quoted empty field ("") stays an empty string, as written.
+READ_NULL = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, encoding: str = "UTF-8", multiline: bool = True) -> DataFrame:
     """All columns as text, named by the header row.
 
@@ -38,6 +43,7 @@ def read_csv(spark: SparkSession, path: str, encoding: str = "UTF-8", multiline:
     """
     return (
         spark.read.options(**DIALECT)
+        .option("nullValue", READ_NULL)
         .option("multiLine", str(multiline).lower())
         .option("encoding", encoding)
         .option("inferSchema", "false")
@@ -72,13 +78,15 @@ def read_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Read per-city listings CSV files back, binding columns by header name; city from the folder."""
     raw = (
         spark.read.options(**DIALECT)
+        .option("nullValue", READ_NULL)
         .option("multiLine", "true")
         .option("inferSchema", "false")
         .option("mode", "FAILFAST")
         .option("basePath", folder)
+        .option("recursiveFileLookup", "false")
         .csv(f"{folder}/city=*")
     )
-    return bind_by_name(raw, LISTINGS_SCHEMA).withColumn("city", raw["city"].cast("string"))
+    return bind_by_name(raw, LISTINGS_SCHEMA + [("city", "string")])
 
 
 def write_reviews(reviews: DataFrame, folder: str) -> None:
@@ -97,8 +105,9 @@ def write_reviews(reviews: DataFrame, folder: str) -> None:
 
 
 def read_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Read a parsed-review CSV; a missing listing id (written as a quoted empty value) is NULL."""
     raw = read_csv(spark, folder, encoding="ISO-8859-1", multiline=True)
-    return bind_by_name(raw, [("listing_id", "bigint"), ("review", "string")])
+    return raw.select(F.col("listing_id").try_cast("bigint").alias("listing_id"), F.col("review"))
 
 
 def write_scores(scores: DataFrame, folder: str) -> None:
