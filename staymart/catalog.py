@@ -6,6 +6,8 @@ Used by the command line (``python -m staymart``) and the tests.
 from __future__ import annotations
 
 from staymart.plans import calendar, listings, reviews, scores, warehouse
+from staymart.streaming import calendar as calendar_streams
+from staymart.streaming import reviews as review_streams
 
 JOBS = {
     # warehouse
@@ -80,6 +82,13 @@ JOBS = {
     "review_csv_export": reviews.review_csv_export,
     "review_dump_text_roundtrip": reviews.review_dump_text_roundtrip,
     "listings_csv_roundtrip": listings.listings_csv_roundtrip,
+    # streams
+    "stream_calendar_current_state": calendar_streams.stream_calendar_current_state,
+    "stream_daily_booked_nights": calendar_streams.stream_daily_booked_nights,
+    "stream_price_change_alerts": calendar_streams.stream_price_change_alerts,
+    "stream_review_dump_parse": review_streams.stream_review_dump_parse,
+    "stream_listing_sentiment_counts": review_streams.stream_listing_sentiment_counts,
+    "stream_review_volume_windows": review_streams.stream_review_volume_windows,
 }
 
 # Jobs whose result equals the reference SQL of another name.
