@@ -5,7 +5,7 @@ Used by the command line (``python -m staymart``) and the tests.
 
 from __future__ import annotations
 
-from staymart.plans import calendar, listings, reviews, scores, warehouse
+from staymart.plans import approx, calendar, listings, models, reviews, scores, warehouse
 from staymart.streaming import calendar as calendar_streams
 from staymart.streaming import reviews as review_streams
 
@@ -24,6 +24,8 @@ JOBS = {
     "facts_append_load": warehouse.facts_append_load,
     "facts_stored_layout": warehouse.facts_stored_layout,
     "times_stored_layout": warehouse.times_stored_layout,
+    "facts_rollup_city_month": warehouse.facts_rollup_city_month,
+    "facts_cube_city_room_band": warehouse.facts_cube_city_room_band,
     # listings
     "listings_latest_snapshot": listings.listings_latest_snapshot,
     "listings_history_scd2": listings.listings_history_scd2,
@@ -82,6 +84,17 @@ JOBS = {
     "review_csv_export": reviews.review_csv_export,
     "review_dump_text_roundtrip": reviews.review_dump_text_roundtrip,
     "listings_csv_roundtrip": listings.listings_csv_roundtrip,
+    # approximate aggregates, similarity and graphs
+    "approx_price_quantiles": approx.approx_price_quantiles,
+    "approx_distinct_reviewed_listings": approx.approx_distinct_reviewed_listings,
+    "approx_top_review_tokens": approx.approx_top_review_tokens,
+    "near_duplicate_reviews": reviews.near_duplicate_reviews,
+    "review_similarity_components": reviews.review_similarity_components,
+    # models
+    "price_model_training": models.price_model_training,
+    "review_polarity_classifier": models.review_polarity_classifier,
+    "listing_location_clusters": models.listing_location_clusters,
+    "occupancy_forecast": models.occupancy_forecast_job,
     # streams
     "stream_calendar_current_state": calendar_streams.stream_calendar_current_state,
     "stream_daily_booked_nights": calendar_streams.stream_daily_booked_nights,

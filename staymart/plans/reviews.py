@@ -314,3 +314,40 @@ def review_dump_text_roundtrip(spark: SparkSession, source: str) -> DataFrame:
     text_dumps.write_dumps(_lines(spark, source), folder)
     back = text_dumps.read_dumps(spark, folder)
     return back.select("file", "line_no", rt.decode_latin1(F.col("line")).alias("line"))
+
+
+def near_duplicates(parsed: DataFrame, threshold: float = 0.8, min_tokens: int = 5) -> DataFrame:
+    """Pairs of reviews, by (file, header line), whose distinct token sets are at least ``threshold`` alike."""
+    from staymart.operators.similarity import similar_pairs
+
+    items = parsed.select("file", "line_no", F.array_distinct(rt.tokens(F.col("review"))).alias("toks")).where(
+        F.size("toks") >= min_tokens
+    )
+    return similar_pairs(items, ["file", "line_no"], "toks", threshold)
+
+
+def recycled_text_components(parsed: DataFrame) -> DataFrame:
+    """Listings linked by identical non-empty review texts, with the smallest listing id of their group.
+
+    Each text links its listings to the smallest of them (a star, not all pairs), and
+    connected components join stars that share a listing.
+    """
+    from staymart.operators.graph import connected_components
+
+    posts = parsed.where(F.col("listing_id").isNotNull() & (F.col("review") != "")).select(
+        F.xxhash64("review").alias("h"), "review", "listing_id"
+    ).distinct()
+    hub = posts.groupBy("h", "review").agg(F.min("listing_id").alias("hub"))
+    edges = posts.join(hub, ["h", "review"]).where(F.col("listing_id") != F.col("hub")).select(
+        F.col("listing_id").alias("src"), F.col("hub").alias("dst")
+    )
+    comp = connected_components(edges)
+    return comp.select(F.col("node").alias("listing_id"), "component")
+
+
+def near_duplicate_reviews(spark: SparkSession, source: str) -> DataFrame:
+    return near_duplicates(_parsed(spark, source))
+
+
+def review_similarity_components(spark: SparkSession, source: str) -> DataFrame:
+    return recycled_text_components(_parsed(spark, source))

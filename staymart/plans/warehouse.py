@@ -362,3 +362,59 @@ def warehouse_integrity_checks(spark: SparkSession, source: str) -> DataFrame:
     wh = fresh_warehouse(spark)
     rebuild(wh, i.listings(), i.calendar(), scores=i.review_scores())
     return integrity_checks(wh, i.listings(), i.calendar())
+
+
+def rollup_city_month(fact_rows: DataFrame, neighbourhoods: DataFrame, times: DataFrame) -> DataFrame:
+    """Facts rolled up to city and month.
+
+    ``count`` and ``price_sum`` add up; ``availability`` is a mean per fact row, so it
+    is weighted by the row's ``count``; review counts are per-listing totals repeated
+    on every date and are not summed across dates.
+    """
+    nb = F.broadcast(neighbourhoods.select(F.col("neighbourhood_id").alias("_nid"), "city"))
+    tm = F.broadcast(times.select(F.col("date_id").alias("_did"), "year", "month"))
+    j = fact_rows.join(nb, fact_rows["neighbourhood_id"] == nb["_nid"], "left").join(
+        tm, fact_rows["date_id"] == tm["_did"], "left"
+    )
+    has = F.col("availability").isNotNull()
+    out = j.groupBy("city", "year", "month").agg(
+        F.sum("count").alias("listing_days"),
+        F.sum(F.when(has, F.col("availability") * F.col("count"))).alias("_w"),
+        F.sum(F.when(has, F.col("count"))).alias("_n"),
+        F.sum("price_sum").cast("decimal(32,2)").alias("price_sum"),
+    )
+    return out.select("city", "year", "month", "listing_days", (F.col("_w") / F.col("_n")).alias("availability"), "price_sum")
+
+
+def cube_city_room_band(fact_rows: DataFrame, neighbourhoods: DataFrame, room_types: DataFrame) -> DataFrame:
+    """Listing-days and revenue for every combination of city, room type and price band.
+
+    ``grouping_id`` bit 2 marks city rolled up, bit 1 room type, bit 0 price band, so a
+    subtotal row is told apart from a group whose member is NULL.
+    """
+    nb = F.broadcast(neighbourhoods.select(F.col("neighbourhood_id").alias("_nid"), "city"))
+    rt = F.broadcast(room_types.select(F.col("room_type_id").alias("_rid"), "room_type"))
+    j = fact_rows.join(nb, fact_rows["neighbourhood_id"] == nb["_nid"], "left").join(
+        rt, fact_rows["room_type_id"] == rt["_rid"], "left"
+    )
+    return j.cube("city", "room_type", "price_range_id").agg(
+        F.grouping_id().cast("int").alias("grouping_id"),
+        F.sum("count").alias("listing_days"),
+        F.sum("price_sum").cast("decimal(32,2)").alias("price_sum"),
+    ).select("city", "room_type", "price_range_id", "grouping_id", "listing_days", "price_sum")
+
+
+def facts_rollup_city_month(spark: SparkSession, source: str) -> DataFrame:
+    """Rebuild the warehouse, then roll the facts up to city and month."""
+    i = _inputs(spark, source)
+    wh = fresh_warehouse(spark)
+    f = rebuild(wh, i.listings(), i.calendar(), scores=i.review_scores())
+    return rollup_city_month(f, wh.table("neighbourhoods"), wh.table("times"))
+
+
+def facts_cube_city_room_band(spark: SparkSession, source: str) -> DataFrame:
+    """Rebuild the warehouse, then cube the facts over city, room type and price band."""
+    i = _inputs(spark, source)
+    wh = fresh_warehouse(spark)
+    f = rebuild(wh, i.listings(), i.calendar(), scores=i.review_scores())
+    return cube_city_room_band(f, wh.table("neighbourhoods"), wh.table("room_types"))
