@@ -38,17 +38,21 @@ def distinct_reviewed_listings(review_lines: DataFrame, rsd: float = 0.005) -> D
     )
 
 
-def top_tokens(parsed: DataFrame, k: int = 50) -> DataFrame:
-    """The ``k`` most frequent tokens per city with their occurrences.
+def top_tokens(parsed: DataFrame, k: int = 50, support: float = 0.005) -> DataFrame:
+    """Heavy-hitter tokens per city: the ``k`` most frequent, plus every token above ``support``.
 
-    One aggregation pass over the exploded tokens with map-side combining gives exact
-    counts (never under, never over the true count); the per-city top ``k`` is then
-    kept per task before the final ranking.
+    A token whose occurrences exceed ``support`` of its city's tokens is always
+    returned, even when more than ``k`` tokens do. One aggregation pass over the
+    exploded tokens with map-side combining gives exact counts (never under, never
+    over the true count); the per-city total comes from the same counts.
     """
     toks = with_city(parsed).select("city", F.explode(rt.tokens(F.col("review"))).alias("token"))
     counts = toks.groupBy("city", "token").agg(F.count(F.lit(1)).alias("occurrences"))
     w = Window.partitionBy("city").orderBy(F.col("occurrences").desc(), F.col("token").asc())
-    return counts.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).drop("_r")
+    city_total = F.sum("occurrences").over(Window.partitionBy("city"))
+    ranked = counts.withColumn("_r", F.row_number().over(w)).withColumn("_total", city_total)
+    keep = (F.col("_r") <= k) | (F.col("occurrences") > F.col("_total") * F.lit(support))
+    return ranked.where(keep).select("city", "token", "occurrences")
 
 
 def approx_price_quantiles(spark: SparkSession, source: str) -> DataFrame:
