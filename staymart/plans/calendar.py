@@ -201,7 +201,7 @@ def sample_listing_days(listings: DataFrame, calendar: DataFrame, fraction: floa
         "_uc", F.rand(seed + 1)
     )
     j = lst.join(cal, lst["id"] == cal["listing_id"], "left")
-    u = (F.xxhash64(F.col("_ul"), F.col("_uc"), F.lit(seed)) & F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
+    u = F.xxhash64(F.col("_ul"), F.col("_uc"), F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
     kept = j.where(u < F.lit(fraction))
     return kept.select(
         "id", "city", "date", "calendar_price",
