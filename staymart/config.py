@@ -35,7 +35,7 @@ SENTIMENT_ALPHA = 15.0
 
 # Lines per position block when reassembling review records; a block is the unit
 # of work of the carry-forward window, so it bounds the size of any one window task.
-REVIEW_BLOCK_LINES = 1 << 16
+REVIEW_BLOCK_LINES = 1 << 12
 
 # Row bound under which a relation may be broadcast to every executor.
 BROADCAST_MAX_ROWS = 200_000

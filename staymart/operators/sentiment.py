@@ -86,6 +86,30 @@ def _final_sql(total: str, text: str) -> str:
     )
 
 
+def lexicon_side(lexicon: DataFrame) -> DataFrame:
+    """The lexicon as a join side: token, word valence (NULL for modifiers) and kind.
+
+    Broadcast after a size check: lexicons hold hundreds to a few thousand tokens.
+    """
+    return bounded_broadcast(
+        lexicon.select(
+            F.col("token").alias("_tok"),
+            F.when(F.col("kind") == "word", F.col("valence")).alias("_val"),
+            F.col("kind").alias("_kind"),
+        ),
+        LEXICON_BROADCAST_MAX_ROWS,
+    )
+
+
+def compound_from_tokens(arr: str, text: str) -> Column:
+    """Compound score of ``text`` from its token array ``arr`` (structs with t, v, k, in order)."""
+    total = (
+        f"aggregate(array(array_position(transform({arr}, x -> lower(x.t)), 'but')), 0D, "
+        f"(_acc0, _but) -> {_scoring_sql(arr, text, '_but')})"
+    )
+    return F.expr(_final_sql(total, text))
+
+
 def score(
     reviews: DataFrame,
     lexicon: DataFrame,
@@ -105,14 +129,7 @@ def score(
     if keys is None:
         reviews = cut_lineage(reviews.withColumn("_rid", F.monotonically_increasing_id()))
         keys = ["_rid"]
-    lex = bounded_broadcast(
-        lexicon.select(
-            F.col("token").alias("_tok"),
-            F.when(F.col("kind") == "word", F.col("valence")).alias("_val"),
-            F.col("kind").alias("_kind"),
-        ),
-        LEXICON_BROADCAST_MAX_ROWS,
-    )
+    lex = lexicon_side(lexicon)
     toks = reviews.select(*keys, F.posexplode(raw_tokens(F.col(text))).alias("_pos", "_t"))
     j = toks.join(lex, F.lower(toks["_t"]) == lex["_tok"], "left")
     entry = F.struct(
@@ -125,8 +142,4 @@ def score(
     scored = reviews.join(arrs, list(keys), "left").withColumn(
         "_arr", F.coalesce(F.col("_arr"), F.array().cast(arrs.schema["_arr"].dataType))
     )
-    total = (
-        "aggregate(array(array_position(transform(_arr, x -> lower(x.t)), 'but')), 0D, "
-        f"(_acc0, _but) -> {_scoring_sql('_arr', f'`{text}`', '_but')})"
-    )
-    return scored.withColumn(out, F.expr(_final_sql(total, f"`{text}`"))).drop("_arr", "_rid")
+    return scored.withColumn(out, compound_from_tokens("_arr", f"`{text}`")).drop("_arr", "_rid")

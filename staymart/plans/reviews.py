@@ -14,10 +14,10 @@ from staymart.config import BROADCAST_MAX_ROWS, NEGATIVE_THRESHOLD, POSITIVE_THR
 from staymart.functions import review_text as rt
 from staymart.functions.dates import month_start
 from staymart.operators.joins import bounded_broadcast
-from staymart.operators.records import assemble
-from staymart.operators.sentiment import score
+from staymart.operators.records import assemble, owning_header
+from staymart.operators.sentiment import compound_from_tokens, lexicon_side
 from staymart.plans.facts import listing_sentiment
-from staymart.session import run_folder
+from staymart.session import cut_lineage, run_folder
 from staymart.sources import csv_files, text_dumps
 from staymart.sources.tables import Inputs
 
@@ -47,6 +47,54 @@ def parse_dumps(review_lines: DataFrame) -> DataFrame:
     )
 
 
+def parse_and_score(review_lines: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Parsed reviews with their sentiment, assembled and scored in one grouping.
+
+    Each owned line becomes one row for its text plus one row per token of its part
+    of the review (quotes deleted, as in the cleaned text); tokens are looked up in
+    the broadcast lexicon on the way. A single aggregate per (file, header line) then
+    collects both the text parts and the token entries in order, so parsing and
+    scoring share one shuffle and a long review's text is never copied per token.
+    Tokenising each part separately gives the same tokens as tokenising the
+    assembled text, because parts are joined by whitespace.
+    """
+    owned = owning_header(decoded_lines(review_lines), "is_header").where(F.col("header_no").isNotNull())
+    is_head = F.col("line_no") == F.col("header_no")
+    part = F.when(is_head, rt.header_text(F.col("text"))).otherwise(F.col("text"))
+    toks = rt.raw_tokens(F.translate(part, '"', ""))
+    entries = F.concat(
+        F.array(F.struct(F.lit(-1).alias("pos"), F.col("text").alias("t"))),
+        F.transform(toks, lambda t, i: F.struct(i.alias("pos"), t.alias("t"))),
+    )
+    rows = owned.select("file", "header_no", "line_no", F.explode(entries).alias("e"))
+    lex = lexicon_side(lexicon)
+    rows = rows.join(lex, (F.col("e.pos") >= 0) & (F.lower(F.col("e.t")) == lex["_tok"]), "left")
+    line_entry = F.when(F.col("e.pos") < 0, F.struct(F.col("line_no"), F.col("e.t").alias("t")))
+    token_entry = F.when(
+        F.col("e.pos") >= 0,
+        F.struct(
+            F.col("line_no"), F.col("e.pos").alias("pos"), F.col("e.t").alias("t"),
+            F.coalesce(F.col("_val"), F.lit(0.0)).alias("v"), F.col("_kind").alias("k"),
+        ),
+    )
+    grouped = rows.groupBy("file", "header_no").agg(
+        F.array_sort(F.collect_list(line_entry)).alias("_lines"),
+        F.array_sort(F.collect_list(token_entry)).alias("_toks"),
+    )
+    header = F.col("_lines")[0]["t"]
+    body = F.transform(F.slice("_lines", 2, F.greatest(F.size("_lines") - 1, F.lit(0))), lambda p: p["t"])
+    joined = F.array_join(F.concat(F.array(rt.header_text(header)), body), "\n")
+    out = grouped.select(
+        "file",
+        F.col("header_no").alias("line_no"),
+        rt.header_listing_id(header).alias("listing_id"),
+        rt.header_date(header).alias("review_date"),
+        rt.clean_review(joined).alias("review"),
+        "_toks",
+    )
+    return out.withColumn("sentiment", compound_from_tokens("_toks", "review")).drop("_toks")
+
+
 def headers(review_lines: DataFrame) -> DataFrame:
     """Header lines only, with file, line_no, city, listing_id and review_date."""
     d = decoded_lines(review_lines).where(F.col("is_header"))
@@ -194,7 +242,7 @@ def top_reviewed(parsed: DataFrame, k: int = 20) -> DataFrame:
 
 def scored_reviews(review_lines: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Parsed reviews with their compound sentiment."""
-    return score(parse_dumps(review_lines), lexicon, keys=["file", "line_no"])
+    return parse_and_score(review_lines, lexicon)
 
 
 def sentiment_trend(scored: DataFrame, positive: float = POSITIVE_THRESHOLD, negative: float = NEGATIVE_THRESHOLD) -> DataFrame:
@@ -292,10 +340,10 @@ def reviews_to_facts(spark: SparkSession, source: str) -> DataFrame:
 
     i = Inputs(spark, source)
     reviews_folder = run_folder(spark, "parsed-reviews")
-    parsed = parse_dumps(i.review_lines())
-    csv_files.write_reviews(parsed.select("listing_id", "review"), reviews_folder)
+    scored = cut_lineage(parse_and_score(i.review_lines(), i.lexicon()))
+    csv_files.write_reviews(scored.select("listing_id", "review"), reviews_folder)
     scores_folder = run_folder(spark, "review-scores")
-    csv_files.write_scores(score(parsed, i.lexicon(), keys=["file", "line_no"]), scores_folder)
+    csv_files.write_scores(scored, scores_folder)
     scores = csv_files.read_scores(spark, scores_folder)
     wh = fresh_warehouse(spark)
     return rebuild(wh, i.listings(), i.calendar(), scores=scores)
