@@ -61,14 +61,21 @@ def city_of_file(path: Column) -> Column:
     return F.regexp_extract(path, r"([^/]*?)Reviews[^/]*$", 1)
 
 
+# One token per whitespace-separated chunk: leading and trailing ASCII punctuation is
+# skipped, and the captured core must end in a non-punctuation character and hold at
+# least two characters. The look-behind anchors every match at the start of a chunk.
+_NOT_WS = r"[^\s\x1c-\x1f]"
+_CORE_END = r"[^\s\x1c-\x1f!-/:-@\[-`{-~]"
+TOKEN_PATTERN = rf"(?U)(?<!{_NOT_WS}){PUNCT}*({_NOT_WS}+?{_CORE_END}){PUNCT}*(?!{_NOT_WS})"
+
+
 def raw_tokens(text: Column) -> Column:
     """Whitespace-separated tokens with outer ASCII punctuation stripped, two characters or more.
 
-    Case is kept; callers lower-case for matching.
+    Case is kept; callers lower-case for matching. One regular-expression scan per
+    text, evaluated in generated code.
     """
-    parts = F.split(F.coalesce(text, F.lit("")), rf"(?U){WS}+", -1)
-    stripped = F.transform(parts, lambda t: F.regexp_replace(t, rf"^{PUNCT}+|{PUNCT}+$", ""))
-    return F.filter(stripped, lambda t: F.length(t) >= 2)
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TOKEN_PATTERN), 1)
 
 
 def tokens(text: Column) -> Column:
