@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staymart.config import BROADCAST_MAX_ROWS, NEGATIVE_THRESHOLD, POSITIVE_THRESHOLD
+from staymart.config import NEGATIVE_THRESHOLD, POSITIVE_THRESHOLD
 from staymart.functions import review_text as rt
 from staymart.functions.dates import month_start
 from staymart.operators.joins import bounded_broadcast
@@ -116,12 +116,13 @@ def header_quarantine(review_lines: DataFrame) -> DataFrame:
 def preamble_lines(review_lines: DataFrame) -> DataFrame:
     """Lines before the first header of their file, or in a file without any header.
 
-    The first header per file is a one-row-per-file summary; it is broadcast when the
-    number of files is small and shuffled otherwise.
+    The first header per file is a one-row-per-file summary computed from the same
+    scan; adaptive execution broadcasts it at run time when it is small, so no
+    separate counting pass over the lines is needed.
     """
     d = decoded_lines(review_lines)
     first = d.groupBy("file").agg(F.min(F.when(F.col("is_header"), F.col("line_no"))).alias("_first"))
-    first = bounded_broadcast(first.withColumnRenamed("file", "_file"), BROADCAST_MAX_ROWS)
+    first = first.withColumnRenamed("file", "_file")
     j = d.join(first, d["file"] == first["_file"], "inner")
     return j.where(F.col("_first").isNull() | (F.col("line_no") < F.col("_first"))).select(
         "file", "line_no", F.col("text").alias("line")

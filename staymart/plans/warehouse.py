@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from staymart.config import PRICE_BANDS
 from staymart.plans import dimensions as dims
-from staymart.plans.facts import FACT_COLUMNS, FACT_KEYS, facts, listing_days, listing_sentiment
+from staymart.plans.facts import FACT_KEYS, facts, listing_days, listing_sentiment
 from staymart.session import run_folder
 from staymart.sources.tables import Inputs
 

@@ -6,11 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymart.functions import review_text as rt
-from staymart.plans.facts import listing_sentiment
 from staymart.plans.reviews import parse_dumps
-from staymart.plans.warehouse import Warehouse, fresh_warehouse
 from staymart.session import run_folder
-from staymart.streaming.common import run_until_caught_up, stream_files, upsert
+from staymart.streaming.common import PartitionedState, run_until_caught_up, stream_files
+
+LISTING_BUCKETS = 64
+
+
+def listing_buckets(spark: SparkSession, path: str) -> PartitionedState:
+    """State partitioned by a hash bucket of the listing id."""
+    return PartitionedState(spark, path, "bucket", lambda df: F.pmod(F.xxhash64("listing_id"), F.lit(LISTING_BUCKETS)))
 
 
 def parse_arriving_dumps(stream: DataFrame, folder: str, checkpoint: str) -> None:
@@ -34,12 +39,13 @@ def read_parsed(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def maintain_listing_sentiment(stream: DataFrame, wh: Warehouse, checkpoint: str) -> None:
+def maintain_listing_sentiment(stream: DataFrame, totals: PartitionedState, checkpoint: str) -> None:
     """Running positive and negative counts per listing from streamed score rows.
 
     The stream aggregates per listing in Spark's state store (update mode); each
-    batch's updated totals replace the listing's row in the ``listing_sentiment``
-    table, so a replayed batch writes the same totals again instead of adding them.
+    batch's updated totals replace the listings' rows in ``totals`` (partitioned by a
+    hash bucket of the listing id), so a replayed batch writes the same totals again
+    instead of adding them.
     """
     counts = stream.where(F.col("listing_id").isNotNull()).groupBy("listing_id").agg(
         F.count_if(F.col("sentiment") >= 0.05).alias("sentiment_positive"),
@@ -52,7 +58,7 @@ def maintain_listing_sentiment(stream: DataFrame, wh: Warehouse, checkpoint: str
         return current.join(incoming.select("listing_id"), "listing_id", "left_anti").unionByName(incoming)
 
     def on_batch(batch: DataFrame, _batch_id: int) -> None:
-        upsert(wh, "listing_sentiment_state", batch, replace_listings)
+        totals.upsert(batch, replace_listings)
 
     run_until_caught_up(counts, checkpoint, on_batch, output_mode="update")
 
@@ -90,10 +96,10 @@ def stream_review_dump_parse(spark: SparkSession, source: str) -> DataFrame:
 
 
 def stream_listing_sentiment_counts(spark: SparkSession, source: str) -> DataFrame:
-    wh = fresh_warehouse(spark, "stream-sentiment")
+    totals = listing_buckets(spark, run_folder(spark, "stream-listing-sentiment"))
     stream = stream_files(spark, source, "review_scores.parquet")
-    maintain_listing_sentiment(stream, wh, run_folder(spark, "stream-checkpoint"))
-    state = wh.table("listing_sentiment_state")
+    maintain_listing_sentiment(stream, totals, run_folder(spark, "stream-checkpoint"))
+    state = totals.rows()
     return state.where((F.col("sentiment_positive") > 0) | (F.col("sentiment_negative") > 0))
 
 

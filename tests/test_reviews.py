@@ -4,7 +4,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from staymart.operators.records import assemble
 from staymart.operators.sentiment import score

@@ -10,7 +10,6 @@ from staymart.catalog import JOBS
 from staymart.plans.calendar import latest_calendar
 from staymart.plans.facts import listing_sentiment
 from staymart.plans.reviews import parse_dumps
-from staymart.plans.warehouse import fresh_warehouse
 from staymart.session import run_folder
 from staymart.streaming import calendar as sc
 from staymart.streaming import reviews as sr
@@ -33,8 +32,9 @@ def land_in_pieces(df, folder, pieces, order_col):
 def test_current_state_matches_batch(spark, sf001):
     got = JOBS["stream_calendar_current_state"](spark, sf001)
     cal = spark.read.parquet(os.path.join(sf001, "calendar.parquet"))
-    expected = latest_calendar(cal).select(*sc.STATE_COLUMNS)
-    assert rows(got.select(*sc.STATE_COLUMNS)) == rows(expected)
+    cols = ["listing_id", "date", "available", "price", "scraped_at"]
+    assert got.columns == cols
+    assert rows(got) == rows(latest_calendar(cal).select(*cols))
 
 
 def test_current_state_late_rows_and_restart(spark, sf001):
@@ -42,16 +42,16 @@ def test_current_state_late_rows_and_restart(spark, sf001):
     landing = run_folder(spark, "landing")
     staged = run_folder(spark, "staged")
     pieces = land_in_pieces(cal, staged, 4, "scraped_at")
-    wh = fresh_warehouse(spark, "stream-test")
+    current = sc.state(spark, run_folder(spark, "state"))
     checkpoint = run_folder(spark, "checkpoint")
     # First two pieces arrive, the stream runs and stops; then the rest arrive and it resumes.
     for i, piece in enumerate(pieces):
         spark.read.parquet(piece).write.parquet(f"{landing}/{i:03d}")
         if i in (1, 3):
             stream = stream_files(spark, landing, "*.parquet")
-            sc.maintain_current_calendar(stream, wh, checkpoint)
+            sc.maintain_current_calendar(stream, current, checkpoint)
     expected = latest_calendar(cal).select(*sc.STATE_COLUMNS)
-    assert rows(wh.table("current_calendar").select(*sc.STATE_COLUMNS)) == rows(expected)
+    assert rows(current.rows().select(*sc.STATE_COLUMNS)) == rows(expected)
 
 
 def test_booked_nights_matches_batch(spark, sf001):
@@ -68,10 +68,11 @@ def test_price_alerts_match_batch(spark, sf001):
     landing = run_folder(spark, "landing")
     for i, piece in enumerate(land_in_pieces(cal, run_folder(spark, "staged"), 3, "scraped_at")):
         spark.read.parquet(piece).write.parquet(f"{landing}/{i:03d}")
-    wh = fresh_warehouse(spark, "stream-test")
-    sc.maintain_price_alerts(stream_files(spark, landing, "*.parquet"), wh, run_folder(spark, "checkpoint"))
+    history = sc.state(spark, run_folder(spark, "history"))
+    alerts = sc.state(spark, run_folder(spark, "alerts"))
+    sc.maintain_price_alerts(stream_files(spark, landing, "*.parquet"), history, alerts, run_folder(spark, "checkpoint"))
     expected = sc.price_alerts(cal)
-    assert rows(wh.table("price_alerts")) == rows(expected)
+    assert rows(alerts.rows().select(*expected.columns)) == rows(expected)
     assert rows(JOBS["stream_price_change_alerts"](spark, sf001)) == rows(expected)
 
 
@@ -103,3 +104,15 @@ def test_review_volume_windows(spark, sf001):
     got = JOBS["stream_review_volume_windows"](spark, sf001)
     assert got.where(F.dayofweek("week_start") != 2).count() == 0
     assert got.agg(F.sum("reviews")).first()[0] > 0
+
+
+def test_partition_emptied_by_merge_is_rewritten(spark):
+    from staymart.streaming.common import PartitionedState
+
+    st = PartitionedState(spark, run_folder(spark, "state"), "p", lambda df: F.col("k") % 2)
+    first = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "k long, v string")
+    st.upsert(first, lambda cur, inc: inc if cur is None else cur.unionByName(inc))
+    # Remove every row of the odd partition: the merge returns nothing for it.
+    drop_odd = spark.createDataFrame([(1, "x")], "k long, v string")
+    st.upsert(drop_odd, lambda cur, inc: cur.where("k % 2 = 0"))
+    assert rows(st.rows()) == [(2, "b")]
