@@ -14,7 +14,6 @@ JOBS = {
     "dim_room_types": warehouse.dim_room_types,
     "dim_neighbourhoods": warehouse.dim_neighbourhoods,
     "dim_times": warehouse.dim_times,
-    "dim_price_ranges": warehouse.dim_price_ranges,
     "listing_sentiment": warehouse.listing_sentiment_job,
     "listing_days": warehouse.listing_days_job,
     "build_facts": warehouse.build_facts,
