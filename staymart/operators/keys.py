@@ -8,9 +8,25 @@ from pyspark.sql import functions as F
 from staymart.session import cut_lineage
 
 
-def with_dense_key(members: DataFrame, key: str, order: list[Column]) -> DataFrame:
+# Member count up to which one ordered window numbers the members in a single task.
+SINGLE_TASK_MAX_ROWS = 1_000_000
+
+
+def with_dense_key(members: DataFrame, key: str, order: list[Column], single_task_max: int = SINGLE_TASK_MAX_ROWS) -> DataFrame:
     """Number the rows of ``members`` 1, 2, ... without gaps in ``order``.
 
+    Dimensions are usually small (room types, neighbourhoods, calendar dates): after a
+    checked count, up to ``single_task_max`` members are numbered by one ordered
+    window. Larger member sets use ``distributed_dense_key``.
+    """
+    if members.limit(single_task_max + 1).count() <= single_task_max:
+        return members.withColumn(key, F.row_number().over(Window.orderBy(*order)).cast("long"))
+    return distributed_dense_key(members, key, order)
+
+
+def distributed_dense_key(members: DataFrame, key: str, order: list[Column]) -> DataFrame:
+    """Number the rows of ``members`` 1, 2, ... in ``order`` without a single-task step.
+
     Distributed numbering: a global sort range-partitions the members, each row takes
     its position inside its sorted partition, and a per-partition count (one row per
     partition) gives each partition its offset. The sorted rows are checkpointed first

@@ -23,11 +23,12 @@ from staymart.session import cut_lineage
 LEXICON_BROADCAST_MAX_ROWS = 1_000_000
 
 
-def _scoring_sql(arr: str, text: str, but: str) -> str:
+def _scoring_sql(arr: str, has_lower: str, but: str) -> str:
     """SQL of the summed token valences of one review.
 
     ``arr`` is array<struct<t: token as written, v: valence (0 if none), k: kind>>;
-    ``but`` is the 1-based position of the first token "but" (0 if none). Each token
+    ``has_lower`` tells whether the review text holds a lower-case letter; ``but`` is
+    the 1-based position of the first token "but" (0 if none). Each token
     is weighed once from its own entry and the three entries before it (``get`` gives
     NULL before the start), so the cost is linear in the number of tokens.
     """
@@ -48,7 +49,7 @@ def _scoring_sql(arr: str, text: str, but: str) -> str:
         return f"(CASE WHEN {kind(back)} = 'negator' THEN 1 ELSE 0 END)"
 
     caps = (
-        f"CASE WHEN {text} RLIKE '\\\\p{{Ll}}' AND x.t = upper(x.t) AND x.t <> lower(x.t) "
+        f"CASE WHEN {has_lower} AND x.t = upper(x.t) AND x.t <> lower(x.t) "
         f"THEN signum(x.v) * {C.SENTIMENT_CAPS_INCREMENT} ELSE 0D END"
     )
     weight = (
@@ -103,10 +104,12 @@ def lexicon_side(lexicon: DataFrame) -> DataFrame:
 
 def compound_from_tokens(arr: str, text: str) -> Column:
     """Compound score of ``text`` from its token array ``arr`` (structs with t, v, k, in order)."""
-    total = (
-        f"aggregate(array(array_position(transform({arr}, x -> lower(x.t)), 'but')), 0D, "
-        f"(_acc0, _but) -> {_scoring_sql(arr, text, '_but')})"
+    # Review-level facts are bound once per review, never re-evaluated per token.
+    context = (
+        f"named_struct('but', array_position(transform({arr}, x -> lower(x.t)), 'but'), "
+        f"'low', coalesce({text}, '') RLIKE '\\\\p{{Ll}}')"
     )
+    total = f"aggregate(array({context}), 0D, (_acc0, _c) -> {_scoring_sql(arr, '_c.low', '_c.but')})"
     return F.expr(_final_sql(total, text))
 
 
