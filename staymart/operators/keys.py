@@ -38,6 +38,7 @@ def distributed_dense_key(members: DataFrame, key: str, order: list[Column]) ->
     sizes = ranked.groupBy(part.alias("_p")).agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     before = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_p", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    # One row per sorted partition: bounded by the partition count.
     numbered = ranked.join(F.broadcast(offsets), part == F.col("_p"))
     position = F.col("_offset") + F.col("_mid") - F.col("_first") + 1
     return numbered.withColumn(key, position.cast("long")).drop("_mid", "_p", "_first", "_offset")

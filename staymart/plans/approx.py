@@ -48,11 +48,14 @@ def top_tokens(parsed: DataFrame, k: int = 50, support: float = 0.005) -> DataFr
     """
     toks = with_city(parsed).select("city", F.explode(rt.tokens(F.col("review"))).alias("token"))
     counts = toks.groupBy("city", "token").agg(F.count(F.lit(1)).alias("occurrences"))
+    # Top k per city: the rank filter is applied per task before the shuffle.
     w = Window.partitionBy("city").orderBy(F.col("occurrences").desc(), F.col("token").asc())
-    city_total = F.sum("occurrences").over(Window.partitionBy("city"))
-    ranked = counts.withColumn("_r", F.row_number().over(w)).withColumn("_total", city_total)
-    keep = (F.col("_r") <= k) | (F.col("occurrences") > F.col("_total") * F.lit(support))
-    return ranked.where(keep).select("city", "token", "occurrences")
+    top = counts.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).select("city", "token", "occurrences")
+    # Tokens above the support: compared with the city's total (one row per city,
+    # broadcast by adaptive execution once its size is known).
+    totals = counts.groupBy("city").agg(F.sum("occurrences").alias("_total"))
+    heavy = counts.join(totals, "city").where(F.col("occurrences") > F.col("_total") * F.lit(support))
+    return top.unionByName(heavy.select("city", "token", "occurrences")).distinct()
 
 
 def approx_price_quantiles(spark: SparkSession, source: str) -> DataFrame:

@@ -146,6 +146,7 @@ def location_clusters(current: DataFrame, k: int = 8, seed: int = 7) -> DataFram
             "cluster int, center_latitude double, center_longitude double",
         )
         assigned = model.transform(rows).select("id", "city", F.col("prediction").alias("cluster"))
+        # k cluster centres: a bounded table.
         part = assigned.join(F.broadcast(cdf), "cluster").select("id", "city", "cluster", "center_latitude", "center_longitude")
         out = part if out is None else out.unionByName(part)
     return out

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymart.config import PRICE_BANDS
+from staymart.operators.joins import bounded_broadcast
 from staymart.plans import dimensions as dims
 from staymart.plans.facts import FACT_KEYS, facts, listing_days, listing_sentiment
 from staymart.session import run_folder
@@ -371,8 +372,8 @@ def rollup_city_month(fact_rows: DataFrame, neighbourhoods: DataFrame, times: Da
     is weighted by the row's ``count``; review counts are per-listing totals repeated
     on every date and are not summed across dates.
     """
-    nb = F.broadcast(neighbourhoods.select(F.col("neighbourhood_id").alias("_nid"), "city"))
-    tm = F.broadcast(times.select(F.col("date_id").alias("_did"), "year", "month"))
+    nb = bounded_broadcast(neighbourhoods.select(F.col("neighbourhood_id").alias("_nid"), "city"))
+    tm = bounded_broadcast(times.select(F.col("date_id").alias("_did"), "year", "month"))
     j = fact_rows.join(nb, fact_rows["neighbourhood_id"] == nb["_nid"], "left").join(
         tm, fact_rows["date_id"] == tm["_did"], "left"
     )
@@ -392,8 +393,8 @@ def cube_city_room_band(fact_rows: DataFrame, neighbourhoods: DataFrame, room_ty
     ``grouping_id`` bit 2 marks city rolled up, bit 1 room type, bit 0 price band, so a
     subtotal row is told apart from a group whose member is NULL.
     """
-    nb = F.broadcast(neighbourhoods.select(F.col("neighbourhood_id").alias("_nid"), "city"))
-    rt = F.broadcast(room_types.select(F.col("room_type_id").alias("_rid"), "room_type"))
+    nb = bounded_broadcast(neighbourhoods.select(F.col("neighbourhood_id").alias("_nid"), "city"))
+    rt = bounded_broadcast(room_types.select(F.col("room_type_id").alias("_rid"), "room_type"))
     j = fact_rows.join(nb, fact_rows["neighbourhood_id"] == nb["_nid"], "left").join(
         rt, fact_rows["room_type_id"] == rt["_rid"], "left"
     )
