@@ -47,7 +47,7 @@ def price_pipeline() -> Pipeline:
                 inputCols=["rt_v", "area_v", "log_min_nights", "availability", "availability_missing"],
                 outputCol="features",
             ),
-            GBTRegressor(featuresCol="features", labelCol="label", maxIter=30, maxDepth=4, seed=7),
+            GBTRegressor(featuresCol="features", labelCol="label", maxIter=20, maxDepth=2, stepSize=0.1, seed=7),
         ]
     )
 
