@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 def latest_per_key(df: DataFrame, keys: list[str], version: str) -> DataFrame:
     """One row per ``keys``: the row with the greatest ``version``.
 
-    Rows equal in keys and version are copies by the feeds' contract, so any of them
+    Rows equal in keys and version are copies of each other in these feeds, so any of them
     may be kept. The result does not depend on row order, and applying it to its own
     output (or to a union with older rows) changes nothing, which makes it an upsert.
     Implemented as an aggregate of ``max_by`` over a struct so that Spark combines

@@ -23,7 +23,7 @@ from staymart.sources.tables import Inputs
 
 TABLES = ("room_types", "neighbourhoods", "times", "price_ranges", "facts")
 
-# Column layout of the original table definitions: 32-bit measures, the date and
+# Column layout of the legacy table definitions: 32-bit measures, the date and
 # weekday held as text, and the ISO week stored in a column named week_of_month.
 LEGACY_FACTS_DDL = (
     "count int, availability int, price_sum int, positive_review_count int, "
