@@ -27,21 +27,40 @@ def merge_latest_listings(current: DataFrame | None, incoming: DataFrame) -> Dat
     return latest_listings(rows)
 
 
+HISTORY_COLUMNS = ["id", "valid_from", "valid_to", "is_current", *HISTORY_ATTRIBUTES]
+
+
 def listing_history(listings: DataFrame) -> DataFrame:
-    """Type-2 history: one version per change of the tracked attributes per listing."""
-    return change_versions(listings, "id", "last_scraped", HISTORY_ATTRIBUTES)
+    """Type-2 history: one version per change of the tracked attributes per listing.
+
+    Besides the history columns, each version keeps ``snapshots``, the sorted scrape
+    dates it covers, so that later merges can split a version exactly.
+    """
+    rows = listings.select("id", "last_scraped", *HISTORY_ATTRIBUTES).distinct()
+    versions = change_versions(rows, "id", "last_scraped", HISTORY_ATTRIBUTES)
+    covered = rows.alias("r").join(
+        versions.alias("v"),
+        (F.col("r.id") == F.col("v.id"))
+        & (F.col("r.last_scraped") >= F.col("v.valid_from"))
+        & (F.col("v.valid_to").isNull() | (F.col("r.last_scraped") < F.col("v.valid_to"))),
+    )
+    dates = covered.groupBy(F.col("v.id").alias("id"), F.col("v.valid_from").alias("valid_from")).agg(
+        F.array_sort(F.collect_set(F.col("r.last_scraped"))).alias("snapshots")
+    )
+    return versions.join(dates, ["id", "valid_from"]).select(*HISTORY_COLUMNS, "snapshots")
 
 
 def merge_listing_history(history: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    """Merge new snapshot rows into a history, closing versions they supersede.
+    """Merge new snapshot rows into a history, closing or splitting the versions they touch.
 
-    Each existing version stands for the snapshot that opened it; the versions are
-    recomputed over those rows plus the incoming ones, which closes a current version
-    when a changed row arrives and leaves it open when an unchanged one does.
+    Every stored version stands for the snapshots it covers (all with its attribute
+    values); those rows plus the incoming ones are versioned again. The result equals
+    the history built from all snapshots at once, whatever order they arrive in.
     """
     rows = incoming.select("id", "last_scraped", *HISTORY_ATTRIBUTES)
     if history is not None:
-        rows = history.select("id", F.col("valid_from").alias("last_scraped"), *HISTORY_ATTRIBUTES).unionByName(rows)
+        known = history.select("id", F.explode("snapshots").alias("last_scraped"), *HISTORY_ATTRIBUTES)
+        rows = known.unionByName(rows)
     return listing_history(rows)
 
 
@@ -235,7 +254,7 @@ def listings_history_scd2(spark: SparkSession, source: str) -> DataFrame:
     wh = fresh_warehouse(spark, "history")
     incoming = Inputs(spark, source).listings()
     existing = wh.table("listing_history") if wh.exists("listing_history") else None
-    return wh.replace("listing_history", merge_listing_history(existing, incoming))
+    return wh.replace("listing_history", merge_listing_history(existing, incoming)).select(*HISTORY_COLUMNS)
 
 
 def host_portfolio_summary(spark: SparkSession, source: str) -> DataFrame:
