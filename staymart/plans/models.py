@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from staymart.functions import review_text as rt
 from staymart.plans.calendar import latest_calendar, occupancy_by_neighbourhood_month
 from staymart.plans.listings import latest_listings
-from staymart.plans.reviews import parse_dumps
+from staymart.plans.reviews import parse_and_score
 from staymart.operators.joins import bounded_broadcast
-from staymart.operators.sentiment import score
 from staymart.session import cut_lineage, run_folder
 from staymart.sources.tables import Inputs
 
@@ -82,8 +81,7 @@ def train_price_model(current: DataFrame, seed: int = 7, model_path: str | None
 
 def polarity_rows(review_lines: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Parsed reviews with lexicon score, lexicon coverage flag, polarity label and tokens."""
-    parsed = parse_dumps(review_lines)
-    scored = score(parsed, lexicon, keys=["file", "line_no"])
+    scored = parse_and_score(review_lines, lexicon)
     toks = rt.tokens(F.col("review"))
     lex_words = lexicon.where(F.col("kind") == "word").select(F.col("token").alias("_w"))
     exploded = scored.select("file", "line_no", F.explode(toks).alias("_t"))

@@ -103,18 +103,26 @@ def stream_listing_sentiment_counts(spark: SparkSession, source: str) -> DataFra
     return state.where((F.col("sentiment_positive") > 0) | (F.col("sentiment_negative") > 0))
 
 
-def stream_review_volume_windows(spark: SparkSession, source: str) -> DataFrame:
-    """Weekly review counts per city, emitted as each week closes behind the watermark."""
-    folder = run_folder(spark, "stream-review-weeks")
-    stream = stream_files(spark, source, "review_lines.parquet")
-    query = (
+def start_weekly_review_volume(stream: DataFrame, folder: str, checkpoint: str, every: str | None = "1 hour"):
+    """Start writing closed weeks of ``weekly_review_volume`` to Parquet under ``folder``.
+
+    With ``every`` (a processing-time interval) the query keeps running and updates on
+    that schedule; with ``every=None`` it processes what is available and stops.
+    """
+    writer = (
         weekly_review_volume(stream)
         .writeStream.outputMode("append")
         .format("parquet")
         .option("path", folder)
-        .option("checkpointLocation", run_folder(spark, "stream-checkpoint"))
-        .trigger(availableNow=True)
-        .start()
+        .option("checkpointLocation", checkpoint)
     )
-    query.awaitTermination()
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def stream_review_volume_windows(spark: SparkSession, source: str) -> DataFrame:
+    """Weekly review counts per city, emitted as each week closes behind the watermark."""
+    folder = run_folder(spark, "stream-review-weeks")
+    stream = stream_files(spark, source, "review_lines.parquet")
+    start_weekly_review_volume(stream, folder, run_folder(spark, "stream-checkpoint"), every=None).awaitTermination()
     return spark.read.schema("city string, week_start date, reviews bigint").parquet(folder)

@@ -67,3 +67,16 @@ def test_append_twice_doubles_rows(spark, sf001):
     wh.append("facts", rows)
     twice = as_counter(wh.append("facts", rows))
     assert twice == Counter({k: 2 * v for k, v in base.items()})
+
+
+def test_second_rebuild_changes_nothing(spark, sf001):
+    from staymart.plans.warehouse import TABLES, fresh_warehouse, rebuild
+
+    listings = spark.read.parquet(os.path.join(sf001, "listings.parquet"))
+    calendar = spark.read.parquet(os.path.join(sf001, "calendar.parquet"))
+    scores = spark.read.parquet(os.path.join(sf001, "review_scores.parquet"))
+    wh = fresh_warehouse(spark)
+    rebuild(wh, listings, calendar, scores=scores)
+    first = {t: as_counter(wh.table(t)) for t in TABLES}
+    rebuild(wh, listings, calendar, scores=scores)
+    assert {t: as_counter(wh.table(t)) for t in TABLES} == first
