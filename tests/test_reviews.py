@@ -142,3 +142,17 @@ def test_review_csv_round_trip(spark, golden):
     csv_files.write_reviews(parsed, folder)
     back = csv_files.read_reviews(spark, folder)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, parsed.collect()), key=repr)
+
+
+def test_parse_and_score_do_not_depend_on_input_partitioning(spark, sf001):
+    lines = spark.read.parquet(os.path.join(sf001, "review_lines.parquet"))
+    lexicon = spark.read.parquet(os.path.join(sf001, "lexicon.parquet"))
+    folder = os.path.join(tempfile.mkdtemp(prefix="split-"), "lines")
+    # The same lines stored as many small, shuffled files.
+    lines.repartition(13).write.parquet(folder)
+    scattered = spark.read.parquet(folder)
+    assert scattered.rdd.getNumPartitions() > 1
+    cols = ["file", "line_no", "listing_id", "review", "sentiment"]
+    a = R.parse_and_score(lines, lexicon).select(*cols)
+    b = R.parse_and_score(scattered, lexicon).select(*cols)
+    assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)
