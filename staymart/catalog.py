@@ -56,6 +56,7 @@ JOBS = {
     "listing_day_price_bands": calendar.listing_day_price_bands_job,
     "sampled_listing_days": calendar.sampled_listing_days,
     "orphan_calendar_listings": calendar.orphan_calendar_listings,
+    "host_city_rollup": calendar.host_city_rollup_job,
     # delivered scores
     "listing_average_sentiment": scores.listing_average_sentiment_job,
     "negative_only_listings": scores.negative_only_listings,

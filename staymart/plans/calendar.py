@@ -304,3 +304,29 @@ def orphan_calendar_listings(spark: SparkSession, source: str) -> DataFrame:
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
     )
+
+
+def host_city_rollup(calendar_now: DataFrame, listings_now: DataFrame) -> DataFrame:
+    """Per host and city: current listings, booked nights and their estimated revenue.
+
+    Booked nights are aggregated per listing first (one row per listing), then joined
+    to the listings and rolled up, so a host holding many listings is combined on each
+    task before the final shuffle. Listings without booked nights count with 0.
+    """
+    lst = listings_now.select("id", "host_id", "city", F.col("price").alias("listing_price"))
+    booked = calendar_now.where(F.col("available") == "f").select("listing_id", "price")
+    priced = booked.join(lst.select("id", "listing_price"), booked["listing_id"] == lst["id"], "inner")
+    per_listing = priced.groupBy("listing_id").agg(
+        F.count(F.lit(1)).alias("_nights"),
+        F.sum(effective_price(parse_money(F.col("price")), F.col("listing_price"))).alias("_revenue"),
+    )
+    j = lst.join(per_listing, lst["id"] == per_listing["listing_id"], "left")
+    return j.groupBy("host_id", "city").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.coalesce(F.sum("_nights"), F.lit(0)).cast("long").alias("booked_nights"),
+        F.coalesce(F.sum("_revenue"), F.lit(0)).cast("decimal(32,2)").alias("revenue"),
+    )
+
+
+def host_city_rollup_job(spark: SparkSession, source: str) -> DataFrame:
+    return host_city_rollup(*_now(spark, source))
