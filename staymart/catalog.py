@@ -71,6 +71,7 @@ JOBS = {
     "review_preamble_lines": reviews.review_preamble_lines,
     "review_encoding_anomalies": reviews.review_encoding_anomalies,
     "listing_review_recency": reviews.listing_review_recency,
+    "listing_review_gap": reviews.listing_review_gap,
     "review_volume_by_city_month": reviews.review_volume_by_city_month,
     "review_length_distribution": reviews.review_length_distribution,
     "duplicate_review_texts": reviews.duplicate_review_texts,

@@ -400,3 +400,33 @@ def near_duplicate_reviews(spark: SparkSession, source: str) -> DataFrame:
 
 def review_similarity_components(spark: SparkSession, source: str) -> DataFrame:
     return recycled_text_components(_parsed(spark, source))
+
+
+def review_gaps(review_lines: DataFrame) -> DataFrame:
+    """Per listing with reviews on at least two days: review count, days, mean and longest gap.
+
+    Headers are first reduced to distinct (listing, review date) pairs, so even a listing
+    holding a large share of all reviews has at most one row per calendar day before the
+    per-listing window orders its days.
+    """
+    h = headers(review_lines).where(F.col("listing_id").isNotNull() & F.col("review_date").isNotNull())
+    per_day = h.groupBy("listing_id", "review_date").agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy("listing_id").orderBy("review_date")
+    gaps = per_day.withColumn("_gap", F.datediff("review_date", F.lag("review_date").over(w)))
+    out = gaps.groupBy("listing_id").agg(
+        F.sum("_n").alias("reviews"),
+        F.count(F.lit(1)).alias("review_days"),
+        F.min("review_date").alias("first_review"),
+        F.max("review_date").alias("last_review"),
+        F.max("_gap").alias("longest_gap_days"),
+    )
+    out = out.where(F.col("review_days") >= 2)
+    mean_gap = F.datediff("last_review", "first_review") / (F.col("review_days") - 1)
+    return out.select(
+        "listing_id", "reviews", "review_days", "first_review", "last_review",
+        mean_gap.alias("mean_gap_days"), F.col("longest_gap_days").cast("int").alias("longest_gap_days"),
+    )
+
+
+def listing_review_gap(spark: SparkSession, source: str) -> DataFrame:
+    return review_gaps(_lines(spark, source))

@@ -156,3 +156,38 @@ def test_parse_and_score_do_not_depend_on_input_partitioning(spark, sf001):
     a = R.parse_and_score(lines, lexicon).select(*cols)
     b = R.parse_and_score(scattered, lexicon).select(*cols)
     assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_review_gaps_match_python(spark, request, tables):
+    import datetime as dt
+    import re as _re
+
+    lines = spark.read.parquet(os.path.join(request.getfixturevalue(tables), "review_lines.parquet"))
+    per_listing = {}
+    for r in lines.collect():
+        text = bytes(r["line"]).decode("iso-8859-1")
+        if not _re.match(r"^Review\s\d", text):
+            continue
+        f = text.split(" ")
+        if len(f) < 7 or not _re.fullmatch(r"[0-9]+", f[4]) or not _re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", f[6]):
+            continue
+        try:
+            day = dt.date.fromisoformat(f[6])
+        except ValueError:
+            continue
+        per_listing.setdefault(int(f[4]), []).append(day)
+    want = {}
+    for lid, days in per_listing.items():
+        distinct = sorted(set(days))
+        if len(distinct) < 2:
+            continue
+        gaps = [(b - a).days for a, b in zip(distinct, distinct[1:])]
+        mean = (distinct[-1] - distinct[0]).days / (len(distinct) - 1)
+        want[lid] = (len(days), len(distinct), distinct[0], distinct[-1], mean, max(gaps))
+    got = {r["listing_id"]: tuple(r)[1:] for r in R.review_gaps(lines).collect()}
+    assert set(got) == set(want)
+    for lid, w in want.items():
+        g = got[lid]
+        assert g[:4] == w[:4] and g[5] == w[5]
+        assert g[4] == pytest.approx(w[4], abs=1e-9)
