@@ -72,6 +72,7 @@ JOBS = {
     "review_encoding_anomalies": reviews.review_encoding_anomalies,
     "listing_review_recency": reviews.listing_review_recency,
     "listing_review_gap": reviews.listing_review_gap,
+    "review_language_mix": reviews.review_language_mix,
     "review_volume_by_city_month": reviews.review_volume_by_city_month,
     "review_length_distribution": reviews.review_length_distribution,
     "duplicate_review_texts": reviews.duplicate_review_texts,

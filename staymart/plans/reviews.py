@@ -430,3 +430,42 @@ def review_gaps(review_lines: DataFrame) -> DataFrame:
 
 def listing_review_gap(spark: SparkSession, source: str) -> DataFrame:
     return review_gaps(_lines(spark, source))
+
+
+# Common function words per language, used to guess a review's dominant language.
+LANGUAGE_WORDS = {
+    "english": ["the", "and", "was", "with", "very", "we", "is", "it", "for", "of"],
+    "french": ["le", "la", "les", "et", "est", "très", "nous", "avec", "pour", "une"],
+    "spanish": ["el", "los", "las", "y", "es", "muy", "con", "para", "una", "por"],
+    "german": ["der", "die", "das", "und", "ist", "sehr", "wir", "mit", "für", "eine"],
+}
+
+
+def dominant_language(tokens_col, words=None):
+    """The language whose function words occur most among the lower-cased tokens.
+
+    Ties go to the earlier language in ``words``; a review without any function word
+    is 'unknown'.
+    """
+    words = words or LANGUAGE_WORDS
+    def member_of(ws):
+        return lambda t: t.isin(ws)
+
+    counts = [(lang, F.size(F.filter(tokens_col, member_of(ws)))) for lang, ws in words.items()]
+    best = F.greatest(*[c for _, c in counts])
+    expr = F.when(best == 0, F.lit("unknown"))
+    for lang, c in counts:
+        expr = expr.when(c == best, F.lit(lang))
+    return expr
+
+
+def language_mix(parsed: DataFrame) -> DataFrame:
+    """Reviews and their share per dominant language in each dump city."""
+    per = with_city(parsed).groupBy("city", dominant_language(rt.tokens(F.col("review"))).alias("language")).agg(
+        F.count(F.lit(1)).alias("reviews")
+    )
+    return per.withColumn("share", F.col("reviews") / F.sum("reviews").over(Window.partitionBy("city")))
+
+
+def review_language_mix(spark: SparkSession, source: str) -> DataFrame:
+    return language_mix(_parsed(spark, source))

@@ -191,3 +191,32 @@ def test_review_gaps_match_python(spark, request, tables):
         g = got[lid]
         assert g[:4] == w[:4] and g[5] == w[5]
         assert g[4] == pytest.approx(w[4], abs=1e-9)
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_language_mix_matches_python(spark, request, tables):
+    lines = spark.read.parquet(os.path.join(request.getfixturevalue(tables), "review_lines.parquet"))
+    parsed = R.parse_dumps(lines)
+    counts = {}
+    for r in parsed.select("file", "review").collect():
+        city = r["file"].split("Reviews")[0]
+        toks = [t.lower() for t in tokens(r["review"])]
+        hits = [(lang, sum(t in ws for t in toks)) for lang, ws in R.LANGUAGE_WORDS.items()]
+        best = max(h for _, h in hits)
+        lang = "unknown" if best == 0 else next(lg for lg, h in hits if h == best)
+        counts[(city, lang)] = counts.get((city, lang), 0) + 1
+    got = {(r["city"], r["language"]): (r["reviews"], r["share"]) for r in R.language_mix(parsed).collect()}
+    assert {k: v[0] for k, v in got.items()} == counts
+    for (city, _), (n, share) in got.items():
+        total = sum(v for (c, _), v in counts.items() if c == city)
+        assert share == pytest.approx(n / total)
+
+
+def test_dominant_language_on_made_up_texts(spark):
+    # Made-up review texts in three languages and one without function words.
+    texts = ["The flat was great and very clean", "Très bien, nous avons adoré la vue", "Muy limpio y el anfitrión es amable", "Superb!!"]
+    df = spark.createDataFrame([(t,) for t in texts], "review string")
+    from staymart.functions.review_text import tokens as tok
+
+    got = [r[0] for r in df.select(R.dominant_language(tok(df["review"]))).collect()]
+    assert got == ["english", "french", "spanish", "unknown"]
