@@ -1,9 +1,10 @@
 """Connected components of an undirected graph given as an edge list.
 
-Min-label propagation: every node starts with its own id as label and repeatedly
-takes the smallest label among itself and its neighbours until nothing changes.
-Each round is one join and one aggregate over the edges; lineage is cut every few
-rounds in the shared checkpoint folder so that a lost executor restarts from there.
+Alternating large-star and small-star steps (Kiveris et al., 2014): each step links the
+neighbours of a node to the smallest node among them. Long chains fold to half their
+length or less per round, so the number of rounds grows with the logarithm of the graph's
+size, and the loop runs until the edges no longer change. Each round is written to the
+shared checkpoint folder, from which lost tasks restart.
 """
 
 from __future__ import annotations
@@ -14,28 +15,39 @@ from pyspark.sql import functions as F
 from staymart.session import cut_lineage
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100, checkpoint_every: int = 3) -> DataFrame:
-    """(node, component) where component is the smallest node id of the node's component."""
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a") != F.col("b"))
-    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = cut_lineage(both)
-    labels = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label")).withColumnRenamed("a", "node")
-    labels = cut_lineage(labels)
-    previous = None
-    for i in range(max_rounds):
-        nb = both.join(labels.withColumnRenamed("node", "b").withColumnRenamed("label", "nl"), "b")
-        proposed = nb.groupBy("a").agg(F.min("nl").alias("cand")).withColumnRenamed("a", "node")
-        updated = labels.join(proposed, "node", "left").select(
-            "node",
-            F.least("label", F.coalesce("cand", "label")).alias("label"),
-            F.coalesce(F.col("cand") < F.col("label"), F.lit(False)).alias("_chg"),
-        )
-        updated = cut_lineage(updated) if (i + 1) % checkpoint_every == 0 else updated.persist()
-        changed = updated.where(F.col("_chg")).limit(1).count()
-        if previous is not None:
-            previous.unpersist()
-        previous = updated
-        labels = updated.drop("_chg")
-        if changed == 0:
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Links every larger neighbour of a node to the smallest of the node and its neighbours."""
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    smallest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    return both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Links a node and its smaller neighbours to the smallest of them; edges run from large to small."""
+    smallest = edges.groupBy("a").agg(F.min("b").alias("m"))
+    moved = edges.join(smallest, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return moved.unionByName(smallest.withColumnRenamed("m", "b")).distinct()
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """(node, component) where component is the smallest node id of the node's component.
+
+    Edges with a null end and loops link nothing. A node that occurs in loops alone is its
+    own component; a null node has none.
+    """
+    ends = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
+    loops = ends.where("a = b").select("a", "b")
+    links = cut_lineage(ends.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+
+    def state(df: DataFrame) -> tuple:
+        digest = F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))
+        return tuple(df.agg(F.count("*"), digest).first())
+
+    now = state(links)
+    while now[0]:
+        links = cut_lineage(_small_star(_large_star(links)))
+        before, now = now, state(links)
+        if now == before:
             break
-    return labels.select("node", F.col("label").alias("component"))
+    roots = links.select(F.col("b").alias("a"), "b")
+    return links.unionByName(roots).unionByName(loops).groupBy("a").agg(F.min("b").alias("component")).withColumnRenamed("a", "node")
