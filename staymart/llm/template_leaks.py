@@ -35,7 +35,11 @@ def _template(word: Column) -> Column:
 
 
 def _hashed(rows: DataFrame, key: str) -> DataFrame:
-    """(key, words, windows): windows[i] hashes the template of WINDOW words from i."""
+    """(key, words, windows): windows[i] hashes the template of WINDOW words from i.
+
+    Unfold the windows with posexplode_outer: for posexplode, Spark adds a filter on their
+    number that repeats all steps below within each other.
+    """
     out = rows.select(key, _words(F.col("text")).alias("words"))
     out = out.withColumn("windows", F.transform("words", lambda w: F.xxhash64(_template(w))))
     for step in window_steps(WINDOW):
@@ -58,12 +62,12 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     all match.
     """
     items = _hashed(benchmark.select("item_id", "text"), "item_id")
-    windows = items.select("item_id", "words", F.posexplode("windows").alias("at", "hash")).where(F.col("at") <= F.size("words") - WINDOW)
+    windows = items.select("item_id", "words", F.posexplode_outer("windows").alias("at", "hash")).where(F.col("at") <= F.size("words") - WINDOW)
     windows = windows.withColumn("slots", _slots(F.slice("words", F.col("at") + 1, F.lit(WINDOW))))
     windows = cut_lineage(windows.where(F.size("slots") <= WINDOW - PLAIN).select("item_id", "hash", "slots"))
     hashes = bounded_broadcast(windows.select("hash").distinct())
 
-    starts = _hashed(docs.select("doc_id", "text"), "doc_id").select("doc_id", F.posexplode("windows").alias("at", "hash"))
+    starts = _hashed(docs.select("doc_id", "text"), "doc_id").select("doc_id", F.posexplode_outer("windows").alias("at", "hash"))
     hits = cut_lineage(starts.join(hashes, "hash", "left_semi"))
     places = bounded_broadcast(hits.groupBy("doc_id").agg(F.collect_set("at").alias("places")))
     # Only documents that hit are read again for the values behind their placeholders.
