@@ -66,7 +66,6 @@ JOBS = {
     "scores_csv_export": scores.scores_csv_export,
     # review dumps
     "parse_review_dumps": reviews.parse_review_dumps,
-    "parse_reviews": reviews.parse_review_dumps,
     "review_header_quarantine": reviews.review_header_quarantine,
     "review_preamble_lines": reviews.review_preamble_lines,
     "review_encoding_anomalies": reviews.review_encoding_anomalies,

@@ -63,10 +63,11 @@ def city_of_file(path: Column) -> Column:
 
 # One token per whitespace-separated chunk: leading and trailing ASCII punctuation is
 # skipped, and the captured core must end in a non-punctuation character and hold at
-# least two characters. The look-behind anchors every match at the start of a chunk.
+# least two characters. The look-behind anchors every match at the start of a chunk, and
+# possessive runs of punctuation are never given back, so the core cannot start with one.
 _NOT_WS = r"[^\s\x1c-\x1f]"
 _CORE_END = r"[^\s\x1c-\x1f!-/:-@\[-`{-~]"
-TOKEN_PATTERN = rf"(?U)(?<!{_NOT_WS}){PUNCT}*({_NOT_WS}+?{_CORE_END}){PUNCT}*(?!{_NOT_WS})"
+TOKEN_PATTERN = rf"(?U)(?<!{_NOT_WS}){PUNCT}*+({_NOT_WS}+?{_CORE_END}){PUNCT}*+(?!{_NOT_WS})"
 
 
 def raw_tokens(text: Column) -> Column:

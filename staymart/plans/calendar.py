@@ -188,20 +188,20 @@ def listing_day_price_bands(listings: DataFrame, calendar: DataFrame, bands=PRIC
 def sample_listing_days(listings: DataFrame, calendar: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A reproducible Bernoulli sample of listing-days.
 
-    Each listings row and each calendar row draws a uniform number straight from its
-    scan (reproducible for the same files and split settings). A listing-day is kept
-    when a hash of its two draws and the seed falls below ``fraction``, so every
-    listing-day, exact copies included, is kept independently, and re-running the
-    query, whatever the shuffle order of the join, keeps the same rows.
+    A listing-day is kept when a hash of its values, its number among exact copies and
+    the seed falls below ``fraction``. So every listing-day, copies included, is kept
+    independently of the others, and the same rows give the same sample however the
+    files are split.
     """
-    lst = listings.select("id", "city", F.col("price").alias("listing_price"), "availability_365").withColumn(
-        "_ul", F.rand(seed)
-    )
-    cal = calendar.select("listing_id", "date", parse_money(F.col("price")).alias("calendar_price")).withColumn(
-        "_uc", F.rand(seed + 1)
-    )
+
+    def numbered(rows: DataFrame, copy: str) -> DataFrame:
+        counted = rows.groupBy(*rows.columns).agg(F.count("*").cast("int").alias("_n"))
+        return counted.withColumn(copy, F.explode(F.sequence(F.lit(1), "_n"))).drop("_n")
+
+    lst = numbered(listings.select("id", "city", F.col("price").alias("listing_price"), "availability_365"), "_ul")
+    cal = numbered(calendar.select("listing_id", "date", parse_money(F.col("price")).alias("calendar_price")), "_uc")
     j = lst.join(cal, lst["id"] == cal["listing_id"], "left")
-    u = F.xxhash64(F.col("_ul"), F.col("_uc"), F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
+    u = F.xxhash64(F.lit(seed), *[j[c] for c in j.columns]).bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
     kept = j.where(u < F.lit(fraction))
     return kept.select(
         "id", "city", "date", "calendar_price",

@@ -29,7 +29,7 @@ def price_features(current: DataFrame) -> DataFrame:
         "id",
         F.coalesce("room_type", F.lit("(none)")).alias("room_type"),
         F.concat_ws(" / ", "city", "neighbourhood").alias("area"),
-        F.log1p(F.least(F.col("minimum_nights"), F.lit(365)).cast("double")).alias("log_min_nights"),
+        F.log1p(F.col("minimum_nights").cast("double")).alias("log_min_nights"),
         F.coalesce(F.col("availability_365"), F.lit(0)).cast("double").alias("availability"),
         F.col("availability_365").isNull().cast("double").alias("availability_missing"),
         F.log(F.col("price").cast("double")).alias("label"),

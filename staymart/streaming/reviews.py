@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from staymart.functions import review_text as rt
 from staymart.plans.reviews import parse_dumps
 from staymart.session import run_folder
-from staymart.streaming.common import PartitionedState, run_until_caught_up, stream_files
+from staymart.streaming.common import PartitionedState, run_until_caught_up, stream_table
 
 LISTING_BUCKETS = 64
 
@@ -66,8 +66,9 @@ def maintain_listing_sentiment(stream: DataFrame, totals: PartitionedState, chec
 def weekly_review_volume(stream: DataFrame, watermark: str = "30 days") -> DataFrame:
     """Reviews per city and review week from streamed dump lines.
 
-    Only header lines matter, so the count needs no record reassembly; the watermark
-    on the review date bounds the state kept for open weeks.
+    Only header lines matter, so the count needs no record reassembly. The state has one
+    row per city and week. Write it in complete mode: then the watermark on the review date
+    only reports progress, and reviews that arrive late still count.
     """
     text = rt.decode_latin1(F.col("line"))
     h = stream.select(
@@ -90,39 +91,52 @@ def weekly_review_volume(stream: DataFrame, watermark: str = "30 days") -> DataF
 def stream_review_dump_parse(spark: SparkSession, source: str) -> DataFrame:
     folder = run_folder(spark, "stream-reviews")
     parse_arriving_dumps(
-        stream_files(spark, source, "review_lines.parquet"), folder, run_folder(spark, "stream-checkpoint")
+        stream_table(spark, source, "review_lines"), folder, run_folder(spark, "stream-checkpoint")
     )
     return read_parsed(spark, folder)
 
 
 def stream_listing_sentiment_counts(spark: SparkSession, source: str) -> DataFrame:
     totals = listing_buckets(spark, run_folder(spark, "stream-listing-sentiment"))
-    stream = stream_files(spark, source, "review_scores.parquet")
+    stream = stream_table(spark, source, "review_scores")
     maintain_listing_sentiment(stream, totals, run_folder(spark, "stream-checkpoint"))
     state = totals.rows()
     return state.where((F.col("sentiment_positive") > 0) | (F.col("sentiment_negative") > 0))
 
 
 def start_weekly_review_volume(stream: DataFrame, folder: str, checkpoint: str, every: str | None = "1 hour"):
-    """Start writing closed weeks of ``weekly_review_volume`` to Parquet under ``folder``.
+    """Start writing the counts of ``weekly_review_volume`` to Parquet under ``folder``.
+
+    Every batch writes all weeks as a new version, ``batch=<number>``, that a replay of the
+    batch overwrites; the latest version is current (``latest_weekly_volume``).
 
     With ``every`` (a processing-time interval) the query keeps running and updates on
     that schedule; with ``every=None`` it processes what is available and stops.
     """
+
+    def write_version(weeks: DataFrame, batch: int) -> None:
+        weeks.write.mode("overwrite").parquet(f"{folder}/batch={batch}")
+
     writer = (
         weekly_review_volume(stream)
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", folder)
+        .writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
+        .foreachBatch(write_version)
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.start()
 
 
+def latest_weekly_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """The counts that the last finished batch wrote."""
+    versions = spark.read.schema("city string, week_start date, reviews bigint, batch int").parquet(folder)
+    last = versions.agg(F.max("batch")).first()[0]
+    return versions.where(F.col("batch") == F.lit(last)).drop("batch")
+
+
 def stream_review_volume_windows(spark: SparkSession, source: str) -> DataFrame:
-    """Weekly review counts per city, emitted as each week closes behind the watermark."""
+    """Weekly review counts per city, updated with every batch of dumps whatever their order."""
     folder = run_folder(spark, "stream-review-weeks")
-    stream = stream_files(spark, source, "review_lines.parquet")
+    stream = stream_table(spark, source, "review_lines")
     start_weekly_review_volume(stream, folder, run_folder(spark, "stream-checkpoint"), every=None).awaitTermination()
-    return spark.read.schema("city string, week_start date, reviews bigint").parquet(folder)
+    return latest_weekly_volume(spark, folder)

@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from staymart.catalog import JOBS
+from staymart.functions import review_text as rt
 from staymart.plans.calendar import latest_calendar
 from staymart.plans.facts import listing_sentiment
 from staymart.plans.reviews import parse_dumps
@@ -100,10 +101,17 @@ def test_review_dump_parse_files_in_any_order(spark, sf001):
     assert rows(JOBS["stream_review_dump_parse"](spark, sf001)) == rows(expected)
 
 
-def test_review_volume_windows(spark, sf001):
-    got = JOBS["stream_review_volume_windows"](spark, sf001)
-    assert got.where(F.dayofweek("week_start") != 2).count() == 0
-    assert got.agg(F.sum("reviews")).first()[0] > 0
+@pytest.mark.parametrize("parts", [1, 5])
+def test_review_volume_counts_every_review(spark, sf001, tmp_path, parts):
+    lines = spark.read.parquet(os.path.join(sf001, "review_lines.parquet"))
+    source = str(tmp_path)
+    # A table may be a folder of part files; whole dumps lie in one of them.
+    lines.repartition(parts, "file").write.parquet(f"{source}/review_lines.parquet")
+    got = {(r["city"], r["week_start"]): r["reviews"] for r in JOBS["stream_review_volume_windows"](spark, source).collect()}
+    text = rt.decode_latin1(F.col("line"))
+    heads = lines.where(rt.is_header(text) & rt.header_listing_id(text).isNotNull() & rt.header_date(text).isNotNull())
+    days = heads.groupBy(rt.city_of_file(F.col("file")).alias("city"), F.date_trunc("week", rt.header_date(text)).cast("date").alias("week"))
+    assert got == {(r["city"], r["week"]): r["count"] for r in days.count().collect()}
 
 
 def test_partition_emptied_by_merge_is_rewritten(spark):
