@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,3 +37,22 @@ def pair_hashes(hashes: str, step: int) -> Column:
     another number of them, so they equal no other hash of the text.
     """
     return F.transform(hashes, lambda h, i: F.xxhash64(h, F.get(hashes, i + step)))
+
+
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """body(value) with the value computed once, however often the body refers to it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def window_hashes(hashes: Column, size: int) -> Column:
+    """For each element, the hash of the window of `size` elements that starts there.
+
+    One expression that repeats no part of itself, so the optimizer may move it freely.
+    """
+
+    def pair(step: int) -> Callable[[Column], Column]:
+        return lambda own: F.transform(own, lambda h, i: F.xxhash64(h, F.get(own, i + step)))
+
+    for step in window_steps(size):
+        hashes = bind(hashes, pair(step))
+    return hashes

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staymart.llm.tables import pair_hashes, window_steps
+from staymart.llm.tables import window_hashes
 from staymart.operators.joins import bounded_broadcast
 from staymart.session import cut_lineage
 
@@ -35,16 +35,9 @@ def _template(word: Column) -> Column:
 
 
 def _hashed(rows: DataFrame, key: str) -> DataFrame:
-    """(key, words, windows): windows[i] hashes the template of WINDOW words from i.
-
-    Unfold the windows with posexplode_outer: for posexplode, Spark adds a filter on their
-    number that repeats all steps below within each other.
-    """
+    """(key, words, windows): windows[i] hashes the template of WINDOW words from i."""
     out = rows.select(key, _words(F.col("text")).alias("words"))
-    out = out.withColumn("windows", F.transform("words", lambda w: F.xxhash64(_template(w))))
-    for step in window_steps(WINDOW):
-        out = out.withColumn("windows", pair_hashes("windows", step))
-    return out
+    return out.withColumn("windows", window_hashes(F.transform("words", lambda w: F.xxhash64(_template(w))), WINDOW))
 
 
 def _slots(words: Column) -> Column:

@@ -145,7 +145,7 @@ def test_license_notices(spark, empty):
 
 def test_template_leaks(spark, empty):
     # An invented question, once as it is, once with new values, once with inconsistent ones.
-    ask = "a train leaves at {} and runs {} km while, says Anna, another train leaves at {} and waits for all the others"
+    ask = "a train leaves at {} and runs {} km but the one at {} waits for all the others, says Anna to her friends"
     items = spark.createDataFrame([(7, ask.format(5, 80, 5)), (8, None)], "item_id long, text string")
     texts = [ask.format(5, 80, 5), "well then " + ask.format(6, 90, 6), ask.format(6, 90, 7), None, "short"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
