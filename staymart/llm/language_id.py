@@ -9,9 +9,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import partial
 from itertools import combinations
+from multiprocessing.pool import ThreadPool
 
 import numpy as np
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
@@ -70,19 +72,17 @@ def train(labelled: DataFrame, per_language: int = PER_LANGUAGE, families: dict
         if list(family.values()).count(family[lang]) == 1:
             family[lang] = lang
 
-    machines = []
-
-    def fit(yes: str, no: str, of: dict, between: bool) -> None:
+    def fit(task: tuple[str, str, dict, bool]) -> tuple[str, str, bool, np.ndarray, float]:
+        yes, no, of, between = task
         own = [x for x in langs if of[x] in (yes, no)]
         data = rows.where(F.col("lang").isin(own)).withColumn("label", F.col("lang").isin([x for x in own if of[x] == yes]).cast("double"))
         model = LinearSVC(maxIter=15, regParam=0.01).fit(data)
-        machines.append((yes, no, between, model.coefficients.toArray(), model.intercept))
+        return yes, no, between, model.coefficients.toArray(), model.intercept
 
-    for yes, no in combinations(sorted(set(family.values())), 2):
-        fit(yes, no, family, True)
-    for yes, no in combinations(langs, 2):
-        if family[yes] == family[no]:
-            fit(yes, no, {x: x for x in langs}, False)
+    tasks = [(yes, no, family, True) for yes, no in combinations(sorted(set(family.values())), 2)]
+    tasks += [(yes, no, {x: x for x in langs}, False) for yes, no in combinations(langs, 2) if family[yes] == family[no]]
+    with ThreadPool(8) as pool:  # each machine takes many short jobs, which leave room for others
+        machines = pool.map(inheritable_thread_target(labelled.sparkSession)(fit), tasks)
     return machines or [(x, x, False, np.zeros(SIZE), 1.0) for x in langs[:1]]
 
 
