@@ -14,17 +14,13 @@ def latest_per_key(df: DataFrame, keys: list[str], version: str) -> DataFrame:
     """One row per ``keys``: the row with the greatest ``version``.
 
     Rows equal in keys and version are copies of each other in these feeds, so any of them
-    may be kept. The result does not depend on row order, and applying it to its own
-    output (or to a union with older rows) changes nothing, which makes it an upsert.
-    Implemented as an aggregate of ``max_by`` over a struct so that Spark combines
-    partially before the shuffle instead of sorting whole key groups.
+    may be kept. Applying this to its own output, or to a union with older rows, changes
+    nothing, which makes it an upsert. Rows are spread by the first key alone, so that a
+    later join or aggregation by it needs no second shuffle; unused columns are not read.
     """
-    others = [c for c in df.columns if c not in keys]
-    packed = F.struct(*[F.col(c) for c in others])
-    # Order by version, then by the whole row, so that ties pick the same row every time.
-    ordering = F.struct(F.col(version), packed)
-    picked = df.groupBy(*keys).agg(F.max_by(packed, ordering).alias("_row"))
-    return picked.select(*keys, *[F.col("_row")[c].alias(c) for c in others]).select(*df.columns)
+    newest = Window.partitionBy(*keys).orderBy(F.col(version).desc())
+    ranked = df.repartition(keys[0]).withColumn("_place", F.row_number().over(newest))
+    return ranked.where("_place = 1").drop("_place")
 
 
 def _changed(a: Column, b: Column) -> Column:
