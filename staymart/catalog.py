@@ -5,11 +5,15 @@ Used by the command line (``python -m staymart``) and the tests.
 
 from __future__ import annotations
 
-from staymart.plans import approx, calendar, listings, models, reviews, scores, warehouse
+from staymart.plans import approx, calendar, hosts, listings, models, reviews, scores, warehouse
 from staymart.streaming import calendar as calendar_streams
 from staymart.streaming import reviews as review_streams
 
 JOBS = {
+    # hosts and bookings
+    "booking_curve": calendar.booking_curve,
+    "host_cohort_performance": hosts.host_cohort_performance,
+    "superhost_review_effect": hosts.superhost_review_effect,
     # warehouse
     "dim_room_types": warehouse.dim_room_types,
     "dim_neighbourhoods": warehouse.dim_neighbourhoods,

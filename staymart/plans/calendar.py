@@ -218,11 +218,14 @@ def _now(spark: SparkSession, source: str):
     return latest_calendar(i.calendar()), latest_listings(i.listings())
 
 
-def calendar_latest_snapshot(spark: SparkSession, source: str) -> DataFrame:
-    """Upsert all calendar rows into a current-calendar table and return it."""
+def calendar_latest_snapshot(spark: SparkSession, source: str, warehouse=None) -> DataFrame:
+    """Upsert all calendar rows into a current-calendar table and return it.
+
+    The table lies in `warehouse`, or in a new one if none is given.
+    """
     from staymart.plans.warehouse import fresh_warehouse
 
-    wh = fresh_warehouse(spark, "current")
+    wh = warehouse or fresh_warehouse(spark, "current")
     incoming = Inputs(spark, source).calendar()
     existing = wh.table("current_calendar") if wh.exists("current_calendar") else None
     return wh.replace("current_calendar", merge_latest_calendar(existing, incoming))
@@ -330,3 +333,28 @@ def host_city_rollup(calendar_now: DataFrame, listings_now: DataFrame) -> DataFr
 
 def host_city_rollup_job(spark: SparkSession, source: str) -> DataFrame:
     return host_city_rollup(*_now(spark, source))
+
+
+def booking_pace(calendar: DataFrame) -> DataFrame:
+    """How fast free nights get booked, by city and the weeks they lie ahead.
+
+    Each pair of consecutive scrapes of a night that was free at the first of them is one
+    observation. One shuffle by listing serves both the removal of copies and the pairing.
+    """
+    scrapes = calendar.select("listing_id", "date", "scraped_at", "available", "city").repartition("listing_id").distinct()
+    order = Window.partitionBy("listing_id", "date").orderBy("scraped_at")
+    pairs = scrapes.withColumns({"_later": F.lead("available").over(order), "_later_at": F.lead("scraped_at").over(order)})
+    ahead = F.date_diff("date", F.to_date("scraped_at"))
+    free = pairs.where((F.col("available") == "t") & F.col("_later_at").isNotNull() & (ahead >= 0))
+    return (
+        free.groupBy("city", F.floor(ahead / 7).cast("int").alias("lead_weeks"))
+        .agg(
+            F.count("*").alias("free_nights"), F.count_if(F.col("_later") == "f").alias("booked_nights"),
+            F.sum(F.date_diff(F.to_date("_later_at"), F.to_date("scraped_at"))).alias("observed_days"),
+        )
+        .withColumn("daily_rate", F.try_divide("booked_nights", "observed_days"))
+    )
+
+
+def booking_curve(spark: SparkSession, source: str) -> DataFrame:
+    return booking_pace(Inputs(spark, source).calendar())

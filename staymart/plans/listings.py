@@ -237,21 +237,27 @@ def _current(spark: SparkSession, source: str) -> DataFrame:
     return latest_listings(Inputs(spark, source).listings())
 
 
-def listings_latest_snapshot(spark: SparkSession, source: str) -> DataFrame:
-    """Upsert all listing snapshots into a current-listings table and return it."""
+def listings_latest_snapshot(spark: SparkSession, source: str, warehouse=None) -> DataFrame:
+    """Upsert all listing snapshots into a current-listings table and return it.
+
+    The table lies in `warehouse`, or in a new one if none is given.
+    """
     from staymart.plans.warehouse import fresh_warehouse
 
-    wh = fresh_warehouse(spark, "current")
+    wh = warehouse or fresh_warehouse(spark, "current")
     incoming = Inputs(spark, source).listings()
     existing = wh.table("current_listings") if wh.exists("current_listings") else None
     return wh.replace("current_listings", merge_latest_listings(existing, incoming))
 
 
-def listings_history_scd2(spark: SparkSession, source: str) -> DataFrame:
-    """Merge all snapshots into a listing history table and return it."""
+def listings_history_scd2(spark: SparkSession, source: str, warehouse=None) -> DataFrame:
+    """Merge all snapshots into a listing history table and return it.
+
+    The table lies in `warehouse`, or in a new one if none is given.
+    """
     from staymart.plans.warehouse import fresh_warehouse
 
-    wh = fresh_warehouse(spark, "history")
+    wh = warehouse or fresh_warehouse(spark, "history")
     incoming = Inputs(spark, source).listings()
     existing = wh.table("listing_history") if wh.exists("listing_history") else None
     return wh.replace("listing_history", merge_listing_history(existing, incoming)).select(*HISTORY_COLUMNS)

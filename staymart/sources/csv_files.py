@@ -119,3 +119,20 @@ def read_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Read a score file, tolerating an unnamed leading index column."""
     raw = read_csv(spark, folder, multiline=False)
     return bind_by_name(raw, [("listing_id", "bigint"), ("sentiment", "double")])
+
+
+def read_delivered_reviews(spark: SparkSession, path: str, quarantine: str) -> DataFrame:
+    """Reviews of a delivered ISO-8859-1 CSV whose rows may be damaged: listing_id, review.
+
+    Missing fields are NULL. Rows with more than two fields, whose text cannot be told from
+    the surplus, are written to the new folder `quarantine` as far as their third field.
+    Blank lines give no row. Values hold no line breaks, so large files are split.
+    """
+    rows = (
+        spark.read.options(**DIALECT)
+        .options(nullValue=READ_NULL, encoding="ISO-8859-1", lineSep="\n", mode="PERMISSIVE")
+        .schema("listing_id string, review string, surplus string")
+        .csv(path)
+    )
+    rows.where("surplus is not null").write.mode("errorifexists").parquet(quarantine)
+    return rows.where("surplus is null").select(F.col("listing_id").try_cast("bigint").alias("listing_id"), "review")

@@ -6,6 +6,7 @@
 | calendar      | one row per listing, day and scrape, all cities         |
 | review_lines  | one row per line of the guest-review dump files         |
 | review_scores | one row per review scored by an earlier scoring run     |
+| hosts         | one row per host and quarterly assessment               |
 | lexicon       | the sentiment lexicon, one row per token                |
 
 Reads are lazy; Catalyst prunes columns and pushes filters into each scan.
@@ -15,7 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("listings", "calendar", "review_lines", "review_scores", "lexicon")
+TABLES = ("listings", "calendar", "review_lines", "review_scores", "hosts", "lexicon")
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -44,3 +45,6 @@ class Inputs:
 
     def lexicon(self) -> DataFrame:
         return read_table(self.spark, self.source, "lexicon")
+
+    def hosts(self) -> DataFrame:
+        return read_table(self.spark, self.source, "hosts")

@@ -9,7 +9,7 @@ from collections import defaultdict
 
 import duckdb
 
-RAW_TABLES = ("listings", "calendar", "review_lines", "review_scores", "lexicon")
+RAW_TABLES = ("listings", "calendar", "review_lines", "review_scores", "hosts", "lexicon")
 
 
 def duck(source: str, sql: str) -> tuple[list[str], list[tuple]]:
