@@ -60,14 +60,29 @@ class Warehouse:
         for t in tables:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.name(t)}")
 
-    def replace(self, table: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as a new version of ``table`` and switch the table to it."""
+    def write(self, df: DataFrame, table: str) -> tuple[str, DataFrame]:
+        """Write ``df`` as a new version of ``table``, which readers do not see yet: its path and rows."""
         path = f"{self.root}/{table}/version={uuid.uuid4().hex}"
         df.write.format(self.fmt).mode("errorifexists").save(path)
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
-        self.spark.catalog.createTable(f"{self.database}.{table}", path=path, source=self.fmt, schema=df.schema)
+        return path, self.spark.read.format(self.fmt).schema(df.schema).load(path)
+
+    def switch(self, table: str, path: str, version: DataFrame) -> DataFrame:
+        """Point ``table`` at the version that ``write`` returned.
+
+        A table that keeps its columns changes its location in one catalog update, so it
+        exists at every moment.
+        """
+        if self.exists(table) and self.table(table).dtypes == version.dtypes:
+            self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{path}'")
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+            self.spark.catalog.createTable(f"{self.database}.{table}", path=path, source=self.fmt, schema=version.schema)
         return self.table(table)
 
+    def replace(self, table: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` as a new version of ``table`` and switch the table to it."""
+        return self.switch(table, *self.write(df, table))
+
     def create_empty(self, table: str, ddl: str) -> DataFrame:
         """Create ``table`` with the given column layout and no rows (replacing it)."""
         path = f"{self.root}/{table}/version={uuid.uuid4().hex}"
@@ -106,37 +121,39 @@ def rebuild(
     bands=PRICE_BANDS,
     after_table: Callable[[str], None] | None = None,
 ) -> DataFrame:
-    """Reset and reload all five tables from the raw feeds; return the facts table.
+    """Reload all five tables from the raw feeds; return the facts table.
 
     Review polarity comes either from delivered ``scores`` or from per-listing
     ``sentiment`` counts computed elsewhere. The facts are keyed against the
     dimension rows written in this same run, read back from storage. Every table is
     recomputed from the input, so a second run, or a run after a stopped one,
-    leaves the same five tables. ``after_table`` is called with each table name once
-    that table is committed.
+    leaves the same five tables. All new versions are written before the first table is
+    switched, so a load that stops while writing leaves the old tables readable.
+    ``after_table`` is called with each table name once its new version is written.
     """
     if sentiment is None:
         if scores is None:
             raise ValueError("either scores or sentiment is needed")
         sentiment = listing_sentiment(scores)
-    wh.reset()
     notify = after_table or (lambda _name: None)
-    written = {}
+    paths, written = {}, {}
     for name, build in (
         ("room_types", lambda: dims.room_types(listings)),
         ("neighbourhoods", lambda: dims.neighbourhoods(listings)),
         ("times", lambda: dims.times(calendar)),
         ("price_ranges", lambda: dims.price_ranges(wh.spark, bands)),
     ):
-        written[name] = wh.replace(name, build())
+        paths[name], written[name] = wh.write(build(), name)
         notify(name)
     fact_rows = facts(
         listings, calendar, sentiment,
         written["room_types"], written["neighbourhoods"], written["times"], bands,
     )
-    out = wh.replace("facts", fact_rows)
+    paths["facts"], written["facts"] = wh.write(fact_rows, "facts")
     notify("facts")
-    return out
+    for name, version in written.items():
+        wh.switch(name, paths[name], version)
+    return wh.table("facts")
 
 
 def stored_facts_layout(fact_rows: DataFrame) -> DataFrame:

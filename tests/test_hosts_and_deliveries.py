@@ -2,10 +2,13 @@
 
 from datetime import date
 
+import pytest
+
 from staymart.plans import hosts, listings
-from staymart.plans.warehouse import fresh_warehouse
+from staymart.plans.warehouse import TABLES, LoadStopped, fresh_warehouse, rebuild
 from staymart.session import run_folder
 from staymart.sources.csv_files import read_delivered_reviews
+from staymart.sources.tables import Inputs
 
 
 def test_status_on_the_day_of_the_review(spark):
@@ -46,3 +49,19 @@ def test_damaged_review_file(spark, tmp_path):
     got = read_delivered_reviews(spark, str(tmp_path / "reviews.csv"), quarantine)
     assert sorted(map(tuple, got.collect()), key=str) == sorted([(1, "fine, été ")] * 2 + [(2, None), (None, "no id")], key=str)
     assert sorted(r["listing_id"] for r in spark.read.parquet(quarantine).collect()) == ["3", "4", "5"]
+
+
+def test_stopped_rebuild_leaves_the_old_tables(spark, sf001, odd):
+    wh, old, new = fresh_warehouse(spark, "stopped"), Inputs(spark, odd), Inputs(spark, sf001)
+    rebuild(wh, old.listings(), old.calendar(), scores=old.review_scores())
+    before = {t: wh.table(t).count() for t in TABLES}
+
+    def stop(name):
+        if name == "facts":
+            raise LoadStopped(name)
+
+    with pytest.raises(LoadStopped):
+        rebuild(wh, new.listings(), new.calendar(), scores=new.review_scores(), after_table=stop)
+    assert {t: wh.table(t).count() for t in TABLES} == before
+    facts = rebuild(wh, new.listings(), new.calendar(), scores=new.review_scores())
+    assert facts.count() == wh.table("facts").count() != before["facts"]
