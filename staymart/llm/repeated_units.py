@@ -68,11 +68,16 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     place = F.struct("doc_id", "start")
     first = units.groupBy("digest").agg(F.min(place).alias("kept"), F.max(place).alias("last")).where("kept != last")
     again = units.join(first.select("digest", "kept"), "digest").where(place != F.col("kept"))
-    order = Window.partitionBy("doc_id").orderBy("start")
+    order = Window.partitionBy("doc_id").orderBy("word", "n_words")
+    before = F.max(F.col("word") + F.col("n_words")).over(order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        again.withColumn("run", F.col("word") - F.coalesce(F.sum("n_words").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+        again.withColumn("apart", F.coalesce(F.col("word") > before, F.lit(True)).cast("int"))
+        .withColumn("run", F.sum("apart").over(order.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy("doc_id", "run")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n_words").alias("n_words"), F.min_by("kept", "start").alias("kept"))
+        .agg(
+            F.min("start").alias("start"), F.max("end").alias("end"),
+            (F.max(F.col("word") + F.col("n_words")) - F.min("word")).alias("n_words"), F.min_by("kept", "start").alias("kept"),
+        )
         .where(F.col("n_words") >= min_words)
         .select("doc_id", "start", "end", "n_words", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.start").alias("kept_start"))
     )

@@ -100,6 +100,13 @@ def test_repeated_passages(spark, empty):
     assert repeated_units.repeated_passages(empty).count() == 0
 
 
+def test_repeated_passage_of_a_row_stored_twice(spark):
+    passage = " ".join(" ".join(prose(k, 12)) + "." for k in range(20, 30))
+    rows = [(1, passage), (2, passage), (2, passage)]
+    got = repeated_units.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [tuple(r) for r in got] == [(2, 0, len(passage), 120, 1, 0)]
+
+
 def test_mixture(docs, empty):
     rows = curriculum.mix(docs).collect()
     assert len(rows) == docs.count() and sorted(rows) == sorted(curriculum.mix(docs).collect())
