@@ -100,6 +100,26 @@ def test_repeated_passages(spark, empty):
     assert repeated_units.repeated_passages(empty).count() == 0
 
 
+def test_repeated_passages_within_long_sentences(spark):
+    texts = [prose(40 + k, 300) for k in range(6)]
+    for k, n in enumerate((25, 24, 40, 99), 1):
+        texts[k][7 * k : 7 * k + n] = texts[k - 1][150 : 150 + n]
+    texts[5] = ["ha"] * 70
+    rows = [(k, " ".join(t)) for k, t in enumerate(texts)]
+    first, want = {}, {}
+    for k, words in enumerate(texts):
+        for i in range(len(words) - 24):
+            seen = first.setdefault(tuple(words[i : i + 25]), (k, i))
+            if seen[0] != k or seen[1] + 25 <= i:
+                want.setdefault(k, set()).update(range(i, i + 25))
+    got = repeated_units.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["n_words"]) for r in got) == [(k, len(at)) for k, at in sorted(want.items())]
+    for r in got:
+        assert rows[r["doc_id"]][1][r["start"] : r["end"]] == " ".join(texts[r["doc_id"]][i] for i in sorted(want[r["doc_id"]]))
+        assert rows[r["kept_doc_id"]][1][r["kept_start"] :].startswith(rows[r["doc_id"]][1][r["start"] : r["end"]][:60])
+    assert len(want) == 4
+
+
 def test_repeated_passage_of_a_row_stored_twice(spark):
     passage = " ".join(" ".join(prose(k, 12)) + "." for k in range(20, 30))
     rows = [(1, passage), (2, passage), (2, passage)]
