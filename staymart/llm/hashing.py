@@ -17,8 +17,8 @@ PIECE = 1 << 20
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BYTES = np.random.default_rng(2024).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
-#: Multiples of the golden ratio, one for each minhash.
-MASKS = np.arange(1, 129, dtype=np.uint64) * _STEP
+#: Random odd factors, one for each minhash.
+FACTORS = np.random.default_rng(2025).integers(0, 2**31, 128, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -113,15 +113,16 @@ def char_shingles(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.
 
 
 def min_hashes(shingles: np.ndarray, begin: np.ndarray, n: int) -> np.ndarray:
-    """(texts, n) minima of the shingles' hashes, one for each of n masks; 0 for a text without any.
+    """(texts, n) minima of the shingles' hashes, one for each of n factors; 0 for a text without any.
 
-    Their leading bits differ, so each picks the
-    shingle nearest to another place among the hashes.
+    Multiplying by another random factor puts the hashes in another order, so that two
+    texts' minima agree as often as their sets do, whatever the other minima are.
     """
     out = np.zeros((len(begin) - 1, n), np.uint64)
     full = np.flatnonzero(np.diff(begin))
+    high = (shingles >> np.uint64(32)).astype(np.uint32)
     for k in range(n if len(full) else 0):
-        out[full, k] = np.minimum.reduceat(shingles ^ MASKS[k], begin[:-1][full])
+        out[full, k] = np.minimum.reduceat(high * FACTORS[k], begin[:-1][full])
     return out
 
 

@@ -90,6 +90,18 @@ def test_fuzzy_lines(spark, empty):
     assert fuzzy_lines.duplicate_lines(empty).count() == 0
 
 
+def test_fuzzy_lines_finds_short_near_copies(spark):
+    pairs = []
+    for k in range(1500):
+        line = " ".join(prose(1000 + k, 8))[: 20 + k % 8]
+        pairs.append((line, line + "xyz"[: 1 + k % 3]))
+    shingles = lambda x: {x[i : i + 8] for i in range(len(x) - 7)}
+    similar = {k for k, (a, b) in enumerate(pairs) if len(shingles(a) & shingles(b)) >= 0.8 * len(shingles(a) | shingles(b))}
+    docs = spark.createDataFrame([(k, "\n".join(pair)) for k, pair in enumerate(pairs)], "doc_id long, text string")
+    found = {r["doc_id"] for r in fuzzy_lines.duplicate_lines(docs).where("line_no = 1").collect()}
+    assert len(similar) > 1000 and len(similar - found) < 0.005 * len(similar)
+
+
 def test_repeated_passages(spark, empty):
     passage = ". ".join(" ".join(prose(k, 15)) for k in (6, 7, 8)) + "."
     rows = [(1, f"Own début here. {passage} End one."), (2, f"Ünrelated start. {passage.upper()} Other end."), (3, "Own."), (4, None)]
