@@ -79,6 +79,14 @@ def test_near_duplicates(docs, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_links_very_short_texts(spark):
+    texts = [prose(5000 + k, 8 + k % 7) for k in range(1500)]
+    rows = [(2 * k + more, " ".join([*t, "more"][: len(t) + more])) for k, t in enumerate(texts) for more in (0, 1)]
+    # Texts of n words and the same with one more share n - 4 of n - 3 windows, which is 0.8 or above.
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), words=5).collect()
+    assert [r["doc_id"] for r in got if r["component_id"] != r["doc_id"] // 2 * 2] == []
+
+
 def test_fuzzy_lines(spark, empty):
     line = " ".join(prose(5, 40))
     rows = [(1, f"{line}\nfirst own line, long enough"), (2, f"short\n{line}x"), (3, line), (4, None), (5, "")]
