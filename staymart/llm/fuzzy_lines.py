@@ -23,7 +23,7 @@ SHINGLE = 8
 #: Keys of a signature and minhashes in a key: a pair of similarity 0.8 meets with probability 0.995.
 BANDS, ROWS = 10, 4
 SIMILARITY = 0.8
-#: Shorter lines (brackets, greetings, list marks) repeat by nature and are left alone.
+#: Shorter lines have too few shingles to be similar and only count as copies when equal.
 MIN_CHARS = 20
 
 
@@ -42,14 +42,17 @@ def duplicate_lines(docs: DataFrame, similarity: float = SIMILARITY, min_chars:
 
     Equal lines and lines linked by a chain of similar ones form a group, of which the
     first line by doc_id and line number stays. Similar: Jaccard similarity of the sets of
-    8-character shingles. Null texts, empty tables and lines under min_chars give no rows.
+    8-character shingles. Lines under min_chars are grouped only with equal ones, and those
+    without a letter or digit (blank lines, brackets, rules) are layout and stay. Null texts
+    and empty tables give no rows.
     Repeated rows of one doc_id count as one document. Lines are told apart by 64-bit hashes.
     """
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line")).where(F.length("line") >= min_chars)
-    lines = lines.withColumn("id", F.xxhash64("line"))
-    tables = lines.select("id", "line").mapInArrow(_sketch, "id long, key long").where("id is not null")
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line"))
+    long = F.length("line") >= min_chars
+    lines = lines.where(long | F.col("line").rlike(r"[\p{L}\p{N}]")).withColumn("id", F.xxhash64("line"))
+    tables = lines.where(long).select("id", "line").mapInArrow(_sketch, "id long, key long").where("id is not null")
     keys = cut_lineage(tables)
-    texts = lines.select("id", F.col("line").alias("text"))
+    texts = lines.where(long).select("id", F.col("line").alias("text"))
     groups = link(keys, texts, partial(hashing.char_shingles, size=SHINGLE), similarity)
 
     of = lines.select("id", "doc_id", "line_no").join(groups.withColumnRenamed("node", "id"), "id", "left")

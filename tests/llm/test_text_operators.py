@@ -98,6 +98,11 @@ def test_fuzzy_lines(spark, empty):
     assert fuzzy_lines.duplicate_lines(empty).count() == 0
 
 
+def test_fuzzy_lines_removes_equal_short_lines(spark):
+    docs = spark.createDataFrame([(1, "Home\n}\n\nAccept all"), (2, "Home\n}\n\nHomes\nAccept all")], "doc_id long, text string")
+    assert sorted(map(tuple, fuzzy_lines.duplicate_lines(docs).collect())) == [(2, 0, 1, 0), (2, 4, 1, 3)]
+
+
 def test_fuzzy_lines_finds_short_near_copies(spark):
     pairs = []
     for k in range(1500):
