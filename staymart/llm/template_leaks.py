@@ -1,16 +1,19 @@
 """Finding benchmark questions in documents, also with other numbers, names or units.
 
-Texts are reduced to templates: numbers, units and names in mid-sentence become typed
-placeholders. Windows of template words are hashed and joined to those of the benchmark;
+Texts are reduced to templates: numbers, units and names become typed placeholders. A
+capitalised word that starts a sentence may be a name or not, so such texts have two
+templates, one for each reading. Windows of template words are hashed and joined to those of the benchmark;
 for documents that hit, the replaced values are then checked for consistency.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staymart.llm.tables import window_hashes
+from staymart.llm.tables import bind, window_hashes
 from staymart.operators.joins import bounded_broadcast
 from staymart.session import cut_lineage
 
@@ -18,16 +21,26 @@ from staymart.session import cut_lineage
 WINDOW, PLAIN = 12, 6
 #: Units that may follow a number.
 UNITS = "km|cm|mm|m|mi|miles|ft|feet|kg|g|lb|lbs|mph|kmh|s|sec|min|minutes|h|hours|days|years|l|ml|usd|eur|dollars|euros|percent"
-#: Marks (private-use characters) that start a name or a unit.
-NAME, UNIT = "\ue000", "\ue001"
+#: Marks (private-use characters) that start a name, a unit, or a word that may be a name.
+NAME, UNIT, MAYBE = "\ue000", "\ue001", "\ue002"
 
 
 def _words(text: Column) -> Column:
-    """Lower-case words without punctuation; names and units start with their mark."""
+    """Lower-case words without punctuation; names, units and possible names start with their mark."""
     text = F.regexp_replace(F.coalesce(text, F.lit("")), r"(\d)[.,:](?=\d)", "$1")
     text = F.regexp_replace(text, rf"(\d) ?({UNITS})(?![\p{{L}}\p{{N}}])", f"$1 {UNIT}$2")
     text = F.regexp_replace(text, r"([\p{Ll},;] )(\p{Lu}\p{Ll})", f"$1{NAME}$2")
-    return F.array_remove(F.split(F.lower(text), rf"[^\p{{L}}\p{{N}}{NAME}{UNIT}]+", -1), "")
+    text = F.regexp_replace(text, rf"(?<![\p{{L}}\p{{N}}{NAME}{UNIT}])(\p{{Lu}}\p{{Ll}})", f"{MAYBE}$1")
+    return F.array_remove(F.split(F.lower(text), rf"[^\p{{L}}\p{{N}}{NAME}{UNIT}{MAYBE}]+", -1), "")
+
+
+def _readings(text: Column) -> Column:
+    """The words of a text with possible names as plain words, and with them as names."""
+
+    def reading(mark: str) -> Callable[[Column], Column]:
+        return lambda words: F.transform(words, lambda w: F.when(w >= MAYBE, F.concat(F.lit(mark), F.substring(w, 2, 1 << 30))).otherwise(w))
+
+    return bind(_words(text), lambda words: F.array_distinct(F.array(reading("")(words), reading(NAME)(words))))
 
 
 def _template(word: Column) -> Column:
@@ -35,8 +48,8 @@ def _template(word: Column) -> Column:
 
 
 def _hashed(rows: DataFrame, key: str) -> DataFrame:
-    """(key, words, windows): windows[i] hashes the template of WINDOW words from i."""
-    out = rows.select(key, _words(F.col("text")).alias("words"))
+    """(key, reading, words, windows): windows[i] hashes the template of WINDOW words from i."""
+    out = rows.select(key, F.posexplode_outer(_readings(F.col("text"))).alias("reading", "words"))
     return out.withColumn("windows", window_hashes(F.transform("words", lambda w: F.xxhash64(_template(w))), WINDOW))
 
 
@@ -60,14 +73,15 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     windows = cut_lineage(windows.where(F.size("slots") <= WINDOW - PLAIN).select("item_id", "hash", "slots"))
     hashes = bounded_broadcast(windows.select("hash").distinct())
 
-    starts = _hashed(docs.select("doc_id", "text"), "doc_id").select("doc_id", F.posexplode_outer("windows").alias("at", "hash"))
+    starts = _hashed(docs.select("doc_id", "text"), "doc_id").select("doc_id", "reading", F.posexplode_outer("windows").alias("at", "hash"))
     hits = cut_lineage(starts.join(hashes, "hash", "left_semi"))
-    places = bounded_broadcast(hits.groupBy("doc_id").agg(F.collect_set("at").alias("places")))
+    places = bounded_broadcast(hits.groupBy("doc_id").agg(F.collect_set(F.struct("reading", "at")).alias("places")))
     # Only documents that hit are read again for the values behind their placeholders.
     texts = docs.select("doc_id", "text").join(places, "doc_id")
-    values = texts.select("doc_id", _words(F.col("text")).alias("words"), "places").select("doc_id", "words", F.explode("places").alias("at"))
-    values = values.select("doc_id", "at", _slots(F.slice("words", F.col("at") + 1, F.lit(WINDOW))).alias("values"))
-    met = hits.join(values, ["doc_id", "at"]).join(bounded_broadcast(windows), "hash").where(F.size("values") == F.size("slots"))
+    values = texts.select("doc_id", _readings(F.col("text")).alias("readings"), "places").select("doc_id", "readings", F.inline("places"))
+    words = F.get("readings", F.col("reading"))
+    values = values.select("doc_id", "reading", "at", _slots(F.slice(words, F.col("at") + 1, F.lit(WINDOW))).alias("values"))
+    met = hits.join(values, ["doc_id", "reading", "at"]).join(bounded_broadcast(windows), "hash").where(F.size("values") == F.size("slots"))
     same_pattern = F.transform("slots", lambda v: F.array_position("slots", v)) == F.transform("values", lambda v: F.array_position("values", v))
     return (
         met.where(same_pattern)

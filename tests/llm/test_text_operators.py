@@ -207,6 +207,17 @@ def test_template_leaks(spark, empty):
     assert set(got) == {0, 1, 2} and template_leaks.leaks(empty, items).count() == 0
 
 
+def test_template_leaks_with_names_at_sentence_starts(spark):
+    # An invented question; the documents rename its people, copy it, or mix the people up.
+    ask = "{0} picks {2} red apples in the garden. {1} brings {0} another {3} apples. {4} eats three of them after lunch. How many are left now?"
+    items = spark.createDataFrame([(1, ask.format("Tom", "Ann", 12, 5, "Tom"))], "item_id long, text string")
+    texts = [ask.format("Ben", "Eva", 15, 7, "Ben"), ask.format("Tom", "Ann", 12, 5, "Tom"), "Today " + ask.format("Ben", "Eva", 15, 7, "Eva")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r for r in template_leaks.leaks(docs, items).collect()}
+    assert got[0]["changed"] is True and got[1]["changed"] is False
+    assert got[0]["n_windows"] == got[1]["n_windows"] > got[2]["n_windows"]
+
+
 def test_languages(spark, empty):
     # Invented languages, each with letters of its own.
     sounds = {"en": "th wh ing", "de": "sch ung pf", "fr": "eau oi ç", "es": "ción ñ ue"}
