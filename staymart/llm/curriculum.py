@@ -125,3 +125,8 @@ def mix(
 def in_training_order(mixed: DataFrame) -> DataFrame:
     """One row per taken copy, range-sorted by its training position."""
     return mixed.withColumn("position", F.explode("positions")).drop("positions").orderBy("position", "doc_id")
+
+
+def by_first_position(mixed: DataFrame) -> DataFrame:
+    """The documents range-sorted by when training first meets them; those not taken come last."""
+    return mixed.orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id")

@@ -79,9 +79,9 @@ def near_duplicate_documents(spark: SparkSession, source: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, source: str) -> DataFrame:
-    """How often and when in training the mixture takes each document."""
+    """How often and when in training the mixture takes each document, in training order."""
     docs = read(spark, source, "documents").select("doc_id", "source", "text")
-    return curriculum.mix(docs).drop("text")
+    return curriculum.by_first_position(curriculum.mix(docs).drop("text"))
 
 
 def benchmark_leaks(spark: SparkSession, source: str) -> DataFrame:

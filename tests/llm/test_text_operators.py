@@ -10,6 +10,7 @@ import pytest
 from staymart.llm import (
     curriculum,
     fuzzy_lines,
+    jobs,
     language_id,
     license_notices,
     near_duplicates,
@@ -168,6 +169,13 @@ def test_mixture(docs, empty):
     assert curriculum.mix(empty).count() == 0
 
 
+def test_mixture_job_is_in_training_order(spark, docs):
+    folder = run_folder(spark, "test-mixture")
+    docs.write.parquet(f"{folder}/documents.parquet")
+    firsts = [r["positions"][0] if r["positions"] else 2 for r in jobs.source_mixture(spark, folder).collect()]
+    assert len(firsts) == docs.count() and firsts == sorted(firsts) and firsts[0] < 2 == firsts[-1]
+
+
 def test_token_counts_add_up(docs, empty):
     import tiktoken
 
