@@ -32,11 +32,10 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(node, component) where component is the smallest node id of the node's component.
 
-    Edges with a null end and loops link nothing. A node that occurs in loops alone is its
-    own component; a null node has none.
+    Edges with a null end and loops link nothing, and a node that occurs in no other edge
+    is not returned.
     """
     ends = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-    loops = ends.where("a = b").select("a", "b")
     links = cut_lineage(ends.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
 
     def state(df: DataFrame) -> tuple:
@@ -50,4 +49,4 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
         if now == before:
             break
     roots = links.select(F.col("b").alias("a"), "b")
-    return links.unionByName(roots).unionByName(loops).groupBy("a").agg(F.min("b").alias("component")).withColumnRenamed("a", "node")
+    return links.unionByName(roots).groupBy("a").agg(F.min("b").alias("component")).withColumnRenamed("a", "node")

@@ -55,6 +55,19 @@ def test_current_state_late_rows_and_restart(spark, sf001):
     assert rows(current.rows().select(*sc.STATE_COLUMNS)) == rows(expected)
 
 
+def test_current_state_of_a_table_stored_as_a_folder(spark, sf001, tmp_path):
+    cal = spark.read.parquet(os.path.join(sf001, "calendar.parquet"))
+    cal.repartition(3).write.parquet(f"{tmp_path}/calendar.parquet")
+    expected = JOBS["stream_calendar_current_state"](spark, sf001)
+    assert rows(JOBS["stream_calendar_current_state"](spark, str(tmp_path))) == rows(expected)
+
+
+def test_damaged_state_is_not_taken_for_a_missing_one(spark, tmp_path):
+    (tmp_path / "part-0.parquet").write_bytes(b"made-up bytes that are no Parquet file")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        sc.state(spark, str(tmp_path)).read()
+
+
 def test_booked_nights_matches_batch(spark, sf001):
     got = JOBS["stream_daily_booked_nights"](spark, sf001)
     cur = latest_calendar(spark.read.parquet(os.path.join(sf001, "calendar.parquet")))
