@@ -80,6 +80,18 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, gap: np.ndarray = SPACE) -
     return starts, ends, np.searchsorted(starts, offsets)
 
 
+def joined_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, text: np.ndarray, n: int) -> pa.Array:
+    """n texts of the given words, joined by single spaces; text numbers the one that each word goes to."""
+    last = np.concatenate([text[1:] != text[:-1], [True]])[: len(text)]
+    lengths = ends - starts + ~last
+    upto = np.cumsum(lengths)
+    at = np.arange(upto[-1] if len(upto) else 0) + np.repeat(starts - upto + lengths, lengths)
+    out = data[np.minimum(at, max(0, len(data) - 1))]
+    out[upto[~last] - 1] = 32
+    offsets = np.concatenate([[0], upto])[np.searchsorted(text, np.arange(n + 1))].astype(np.int64)
+    return pa.Array.from_buffers(pa.large_string(), n, [None, pa.py_buffer(offsets), pa.py_buffer(out)]).cast(pa.string())
+
+
 def word_shingles(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all windows of `size` words, A-Z in lower case, and each text's first window.
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymart.llm import (
+    collocations,
     curriculum,
     fuzzy_lines,
     language_id,
@@ -87,3 +88,8 @@ def source_mixture(spark: SparkSession, source: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, source: str) -> DataFrame:
     """Benchmark items found in documents, re-parameterised ones included."""
     return template_leaks.leaks(read(spark, source, "documents"), read(spark, source, "benchmark"))
+
+
+def telling_phrases(spark: SparkSession, source: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(read(spark, source, "documents"))

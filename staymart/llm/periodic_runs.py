@@ -116,18 +116,6 @@ def _runs(w: _Words, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return start[order], end[order], period[order]
 
 
-def _joined(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, text: np.ndarray, n: int) -> pa.Array:
-    """n texts of the given words, joined by single spaces."""
-    last = np.concatenate([text[1:] != text[:-1], [True]])[: len(text)]
-    lengths = ends - starts + ~last
-    upto = np.cumsum(lengths)
-    at = np.arange(upto[-1] if len(upto) else 0) + np.repeat(starts - upto + lengths, lengths)
-    out = data[np.minimum(at, max(0, len(data) - 1))]
-    out[upto[~last] - 1] = 32
-    offsets = np.concatenate([[0], upto])[np.searchsorted(text, np.arange(n + 1))].astype(np.int64)
-    return pa.Array.from_buffers(pa.large_string(), n, [None, pa.py_buffer(offsets), pa.py_buffer(out)]).cast(pa.string())
-
-
 _RUN = pa.struct([("start", pa.int64()), ("length", pa.int64()), ("period", pa.int64())])
 
 
@@ -145,7 +133,7 @@ def _scan(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
             rows = pa.StructArray.from_arrays([pa.array(start - of[text]), pa.array(end - start), pa.array(period)], fields=list(_RUN))
             lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(n + 1)), pa.int32()), rows)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].slice(first, n), pa.array(np.diff(of)), lists, _joined(data, starts[kept], ends[kept], w.text[kept], n)],
+                [batch["doc_id"].slice(first, n), pa.array(np.diff(of)), lists, hashing.joined_words(data, starts[kept], ends[kept], w.text[kept], n)],
                 ["doc_id", "n_words", "runs", "collapsed"],
             )
 
