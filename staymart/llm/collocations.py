@@ -28,6 +28,8 @@ from staymart.session import cut_lineage
 BUDGET = 4_000_000
 #: Longest phrase in words, and the times that a phrase must occur.
 MAX_WORDS, MIN_COUNT = 5, 100
+#: Hashes counted at a time in a task.
+MERGED = 2_000_000
 #: Phrases returned for each language.
 TOP = 2000
 #: The filter of frequent words and pairs has 2 ** FILTER_BITS bits. The fuller it is, the longer
@@ -91,11 +93,16 @@ def _longer(hashes: np.ndarray, words: np.ndarray, size: int) -> np.ndarray:
     return hashing.mix(hashes * _STEP + following)
 
 
-def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys with the place of their first occurrence and the sum of their counts."""
-    flat = np.concatenate([np.zeros(0, np.uint64), *keys])
-    found, first, which = np.unique(flat, return_index=True, return_inverse=True)
-    return found, first, np.bincount(which, np.concatenate([np.zeros(0), *counts]), len(found)).astype(np.int64)
+def _counted(found: Iterator[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Distinct hashes with their counts, for some MERGED hashes at a time."""
+    held: list[np.ndarray] = []
+    for hashes in found:
+        held.append(hashes)
+        if sum(map(len, held)) >= MERGED:
+            yield np.unique(np.concatenate(held), return_counts=True)
+            held = []
+    if held:
+        yield np.unique(np.concatenate(held), return_counts=True)
 
 
 _COUNTS = pa.schema([("lang", pa.string()), ("key", pa.int64()), ("n", pa.int64())])
@@ -104,64 +111,86 @@ _COUNTS = pa.schema([("lang", pa.string()), ("key", pa.int64()), ("n", pa.int64(
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of words and pairs by hash, and rows without hash with the words of each language."""
     for batch in batches:
-        keys, totals = [], np.zeros(len(batch), np.int64)
-        for t in _texts(batch):
-            totals[t.first : t.first + len(t.of) - 1] = np.diff(t.of)
-            keys += [t.words, _longer(t.words, t.words, 2)[t.left > 1]]
-        key, _, n = _summed(keys, [np.ones(len(k)) for k in keys])
-        yield pa.RecordBatch.from_arrays([pa.nulls(len(key), pa.string()), pa.array(key.view(np.int64)), pa.array(n)], schema=_COUNTS)
+        totals = np.zeros(len(batch), np.int64)
+
+        def found(batch: pa.RecordBatch = batch, totals: np.ndarray = totals) -> Iterator[np.ndarray]:
+            for t in _texts(batch):
+                totals[t.first : t.first + len(t.of) - 1] = np.diff(t.of)
+                yield t.words
+                yield _longer(t.words, t.words, 2)[t.left > 1]
+
+        for key, n in _counted(found()):
+            yield pa.RecordBatch.from_arrays([pa.nulls(len(key), pa.string()), pa.array(key.view(np.int64)), pa.array(n)], schema=_COUNTS)
         langs = pa.table({"lang": batch["lang"], "n": totals}).group_by("lang").aggregate([("n", "sum")]).combine_chunks()
         yield from pa.table([langs["lang"], pa.nulls(len(langs), pa.int64()), langs["n_sum"]], schema=_COUNTS).to_batches()
 
 
 def _count_longer(size: int, hot: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of the prefixes of `size` words that extend one too frequent for a group."""
-    for batch in batches:
-        keys = []
-        for t in _texts(batch):
-            h = t.words
-            for k in range(2, size):
-                h = _longer(h, t.words, k)
-            keys.append(_longer(h, t.words, size)[np.isin(h, hot.value) & (t.left >= size)])
-        key, _, n = _summed(keys, [np.ones(len(k)) for k in keys])
+
+    def found(t: _Text) -> np.ndarray:
+        h = t.words
+        for k in range(2, size):
+            h = _longer(h, t.words, k)
+        return _longer(h, t.words, size)[np.isin(h, hot.value) & (t.left >= size)]
+
+    for key, n in _counted(found(t) for batch in batches for t in _texts(batch)):
         yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], ["key", "n"])
 
 
+def _merged(found: Iterator[tuple[np.ndarray, pa.RecordBatch]]) -> Iterator[pa.RecordBatch]:
+    """Rows with equal hashes added up, for about MERGED / 4 rows at a time."""
+    keys, rows = [], []
+
+    def merge() -> Iterator[pa.RecordBatch]:
+        _, first, which = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+        table = pa.Table.from_batches(rows)
+        n = np.bincount(which, table["n"].to_numpy(), len(first)).astype(np.int64)
+        yield from table.take(pa.array(first)).set_column(4, "n", pa.array(n)).combine_chunks().to_batches()
+
+    for key, row in found:
+        keys.append(key)
+        rows.append(row)
+        if sum(map(len, keys)) >= MERGED // 4:
+            yield from merge()
+            keys, rows = [], []
+    if keys:
+        yield from merge()
+
+
 def _suffixes(plan: Broadcast, max_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counted suffixes with the group that their prefix belongs to."""
-    p = plan.value
+    """Counted suffixes with the group that their prefix belongs to; equal ones may come in several rows."""
+    return _merged(_each_suffix(plan.value, max_words, batches))
+
+
+def _each_suffix(p: _Plan, max_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, pa.RecordBatch]]:
     for batch in batches:
-        keys, counts, rows = [], [], []
         for t in _texts(batch):
             length = p.frequent(t.words).astype(np.int64)
             pair = p.frequent(_longer(t.words, t.words, 2)) & (t.left > 1) & (length > 0)
             h, prefix, hot = t.words, t.words, p.too_large(t.words)
             root, goes_on = 1 + hot, pair
             for size in range(2, max_words + 1):
-                longer = _longer(h, t.words, size) if size == 2 else np.where(goes_on, _longer(h, t.words, size), h)
-                h = np.where(goes_on, longer, h)
+                h = np.where(goes_on, _longer(h, t.words, size), h)
                 length += goes_on
                 prefix = np.where(hot & goes_on, h, prefix)
                 hot = hot & goes_on & p.too_large(h)
                 root += hot
                 goes_on = goes_on & np.concatenate([pair[size - 1 :], np.zeros(size - 1, bool)])[: len(pair)]
             at = np.flatnonzero(length)
-            # Equal words in a row of another length hash otherwise.
-            key, first, n = _summed([h[at]], [np.ones(len(at))])
+            key, first, n = np.unique(h[at], return_index=True, return_counts=True)
             at = at[first]
             which = np.repeat(np.arange(len(at)), length[at])
             word = at[which] + np.arange(len(which)) - np.repeat(np.cumsum(length[at]) - length[at], length[at])
             text = np.searchsorted(t.of, at, "right") - 1 + t.first
             group = ((prefix[at] >> np.uint64(32)) * np.uint64(p.groups)) >> np.uint64(32)
-            keys.append(key)
-            counts.append(n)
-            rows.append(pa.table({
-                "group": group.astype(np.int32), "lang": batch["lang"].take(pa.array(text)),
-                "phrase": hashing.joined_words(t.data, t.starts[word], t.ends[word], which, len(at)), "root": root[at].astype(np.int32),
-            }))
-        if rows:
-            _, first, n = _summed(keys, counts)
-            yield from pa.concat_tables(rows).take(pa.array(first)).append_column("n", pa.array(n)).combine_chunks().to_batches()
+            yield key, pa.RecordBatch.from_arrays(
+                [
+                    pa.array(group.astype(np.int32)), batch["lang"].take(pa.array(text)),
+                    hashing.joined_words(t.data, t.starts[word], t.ends[word], which, len(at)), pa.array(root[at].astype(np.int32)), pa.array(n),
+                ],
+                ["group", "lang", "phrase", "root", "n"],
+            )
 
 
 def _subtree(min_count: int, max_words: int) -> Callable[[pa.Table], pa.Table]:
