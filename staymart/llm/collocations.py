@@ -1,8 +1,8 @@
 """Mining phrases whose words stand together far more often than chance would have it.
 
 Counts come from suffix trees that are never built whole. A suffix is the text from one word
-on, cut after as many words as a phrase may have and before the first pair of words that is
-too rare to be part of any result. Suffixes are split vertically: those that start with the
+on, cut after as many words as a phrase may have and before the first pair or triple of words
+that is too rare to be part of any result. Suffixes are split vertically: those that start with the
 same prefix go to the same group, a prefix being one word, or more where one word alone would
 exceed the memory budget of a group. Each group builds its subtree from the counted suffixes,
 its leaves, and adds up their totals towards the root: a node's total is the count of its phrase.
@@ -25,15 +25,15 @@ from staymart.llm import hashing
 from staymart.session import cut_lineage
 
 #: Suffixes that a group may hold.
-BUDGET = 4_000_000
+BUDGET = 1_000_000
 #: Longest phrase in words, and the times that a phrase must occur.
 MAX_WORDS, MIN_COUNT = 5, 100
 #: Hashes counted at a time in a task.
-MERGED = 2_000_000
+MERGED = 1_000_000
 #: Phrases returned for each language.
 TOP = 2000
-#: The filter of frequent words and pairs has 2 ** FILTER_BITS bits. The fuller it is, the longer
-#: are the suffixes that travel; no phrase is missed.
+#: The filter of frequent words, pairs and triples has 2 ** FILTER_BITS bits. The fuller it is, the
+#: longer are the suffixes that travel; no phrase is missed.
 FILTER_BITS = 26
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -67,7 +67,21 @@ class _Plan(NamedTuple):
         return (self.bits[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) > 0
 
     def too_large(self, hashes: np.ndarray) -> np.ndarray:
-        return np.isin(hashes, self.hot)
+        return np.isin(_short(hashes), self.hot)
+
+    def pairs(self, t: _Text) -> np.ndarray:
+        """Whether a word and the next may be part of a frequent phrase."""
+        own = self.frequent(t.words)
+        return own & _later(own, 1) & (t.left > 1) & self.frequent(_longer(t.words, t.words, 2))
+
+
+def _short(hashes: np.ndarray) -> np.ndarray:
+    """What counts are kept for: the upper half of the hash, as they only serve to rule phrases out."""
+    return (hashes >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
+
+def _later(flags: np.ndarray, places: int) -> np.ndarray:
+    return np.concatenate([flags[places:], np.zeros(places, bool)])[: len(flags)]
 
 
 def _texts(batch: pa.RecordBatch) -> Iterator[_Text]:
@@ -105,7 +119,7 @@ def _counted(found: Iterator[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarr
         yield np.unique(np.concatenate(held), return_counts=True)
 
 
-_COUNTS = pa.schema([("lang", pa.string()), ("key", pa.int64()), ("n", pa.int64())])
+_COUNTS = pa.schema([("lang", pa.string()), ("key", pa.int32()), ("n", pa.int64())])
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,30 +130,28 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found(batch: pa.RecordBatch = batch, totals: np.ndarray = totals) -> Iterator[np.ndarray]:
             for t in _texts(batch):
                 totals[t.first : t.first + len(t.of) - 1] = np.diff(t.of)
-                yield t.words
-                yield _longer(t.words, t.words, 2)[t.left > 1]
+                yield _short(t.words)
+                yield _short(_longer(t.words, t.words, 2)[t.left > 1])
 
         for key, n in _counted(found()):
-            yield pa.RecordBatch.from_arrays([pa.nulls(len(key), pa.string()), pa.array(key.view(np.int64)), pa.array(n)], schema=_COUNTS)
+            yield pa.RecordBatch.from_arrays([pa.nulls(len(key), pa.string()), pa.array(key), pa.array(n)], schema=_COUNTS)
         langs = pa.table({"lang": batch["lang"], "n": totals}).group_by("lang").aggregate([("n", "sum")]).combine_chunks()
-        yield from pa.table([langs["lang"], pa.nulls(len(langs), pa.int64()), langs["n_sum"]], schema=_COUNTS).to_batches()
+        yield from pa.table([langs["lang"], pa.nulls(len(langs), pa.int32()), langs["n_sum"]], schema=_COUNTS).to_batches()
 
 
-def _count_longer(size: int, hot: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of the prefixes of `size` words that extend one too frequent for a group."""
+def _count_triples(plan: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of three words in a row of which both pairs may be frequent."""
 
     def found(t: _Text) -> np.ndarray:
-        h = t.words
-        for k in range(2, size):
-            h = _longer(h, t.words, k)
-        return _longer(h, t.words, size)[np.isin(h, hot.value) & (t.left >= size)]
+        pair = plan.value.pairs(t)
+        return _short(_longer(_longer(t.words, t.words, 2), t.words, 3)[pair & _later(pair, 1)])
 
     for key, n in _counted(found(t) for batch in batches for t in _texts(batch)):
-        yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], ["key", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(n)], ["key", "n"])
 
 
 def _merged(found: Iterator[tuple[np.ndarray, pa.RecordBatch]]) -> Iterator[pa.RecordBatch]:
-    """Rows with equal hashes added up, for about MERGED / 4 rows at a time."""
+    """Rows with equal hashes added up, for about MERGED / 2 rows at a time."""
     keys, rows = [], []
 
     def merge() -> Iterator[pa.RecordBatch]:
@@ -151,7 +163,7 @@ def _merged(found: Iterator[tuple[np.ndarray, pa.RecordBatch]]) -> Iterator[pa.R
     for key, row in found:
         keys.append(key)
         rows.append(row)
-        if sum(map(len, keys)) >= MERGED // 4:
+        if sum(map(len, keys)) >= MERGED // 2:
             yield from merge()
             keys, rows = [], []
     if keys:
@@ -166,8 +178,8 @@ def _suffixes(plan: Broadcast, max_words: int, batches: Iterator[pa.RecordBatch]
 def _each_suffix(p: _Plan, max_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, pa.RecordBatch]]:
     for batch in batches:
         for t in _texts(batch):
-            length = p.frequent(t.words).astype(np.int64)
-            pair = p.frequent(_longer(t.words, t.words, 2)) & (t.left > 1) & (length > 0)
+            pair, length = p.pairs(t), p.frequent(t.words).astype(np.int64)
+            triple = pair & _later(pair, 1) & p.frequent(_longer(_longer(t.words, t.words, 2), t.words, 3))
             h, prefix, hot = t.words, t.words, p.too_large(t.words)
             root, goes_on = 1 + hot, pair
             for size in range(2, max_words + 1):
@@ -176,7 +188,7 @@ def _each_suffix(p: _Plan, max_words: int, batches: Iterator[pa.RecordBatch]) ->
                 prefix = np.where(hot & goes_on, h, prefix)
                 hot = hot & goes_on & p.too_large(h)
                 root += hot
-                goes_on = goes_on & np.concatenate([pair[size - 1 :], np.zeros(size - 1, bool)])[: len(pair)]
+                goes_on = goes_on & _later(triple, size - 2)
             at = np.flatnonzero(length)
             key, first, n = np.unique(h[at], return_index=True, return_counts=True)
             at = at[first]
@@ -213,8 +225,8 @@ def _subtree(min_count: int, max_words: int) -> Callable[[pa.Table], pa.Table]:
 
 def _bits(keys: DataFrame) -> np.ndarray:
     """A bit for every key; at most 2 ** FILTER_BITS / 64 rows reach the driver."""
-    bit = F.shiftrightunsigned("key", 64 - FILTER_BITS)
-    one = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - FILTER_BITS}) & 63 as int))")
+    bit = F.shiftrightunsigned("key", 32 - FILTER_BITS)
+    one = F.expr(f"shiftleft(1L, shiftrightunsigned(key, {32 - FILTER_BITS}) & 63)")
     found = keys.groupBy(F.shiftright(bit, 6).alias("cell")).agg(F.bit_or(one).alias("bits")).toArrow()
     bits = np.zeros(1 << (FILTER_BITS - 6), np.int64)
     bits[found["cell"].to_numpy()] = found["bits"].to_numpy()
@@ -231,22 +243,21 @@ def phrase_counts(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int =
     sc = docs.sparkSession.sparkContext
     lang = F.coalesce(docs["lang"], F.lit("und"))
     rows = docs.select(lang.alias("lang"), F.xxhash64(lang).alias("salt"), docs["text"].alias("text"))
-    counts = rows.mapInArrow(_count, "lang string, key long, n long").groupBy("lang", "key").agg(F.sum("n").alias("n"))
+    counts = rows.mapInArrow(_count, "lang string, key int, n long").groupBy("lang", "key").agg(F.sum("n").alias("n"))
     counts = cut_lineage(counts.where((F.col("n") >= min_count) | F.col("key").isNull()))
     totals, frequent = counts.where("key is null").select("lang", "n"), counts.where("key is not null")
 
     n = totals.agg(F.sum("n")).first()[0] or 0
-    # At most 200,000 words and pairs, and as many longer prefixes, are above this.
     limit = max(budget // 8, n // 100_000)
-    found = frequent.where(F.col("n") > limit).select("key").toArrow()["key"].to_numpy()
-    hot = longest = found.view(np.uint64)
-    for size in range(3, max_words):
-        if not len(longest):
-            break
-        seen = rows.mapInArrow(partial(_count_longer, size, sc.broadcast(longest)), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-        longest = seen.where(F.col("n") > limit).select("key").toArrow()["key"].to_numpy().view(np.uint64)
-        hot = np.concatenate([hot, longest])
-    plan = sc.broadcast(_Plan(_bits(frequent), np.sort(hot), 1 + 2 * n // budget))
+
+    def hot(found: DataFrame) -> np.ndarray:
+        """Prefixes that are dealt out by one word more: 100,000 of each length at most."""
+        return found.where(F.col("n") > limit).select("key").toArrow()["key"].to_numpy()
+
+    plan = _Plan(_bits(frequent), hot(frequent), 1 + 2 * n // budget)
+    triples = rows.mapInArrow(partial(_count_triples, sc.broadcast(plan)), "key int, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    triples = cut_lineage(triples.where(F.col("n") >= min_count))
+    plan = sc.broadcast(plan._replace(bits=plan.bits | _bits(triples), hot=np.concatenate([plan.hot, hot(triples)])))
 
     schema = "group int, lang string, phrase string, root int, n long"
     leaves = rows.mapInArrow(partial(_suffixes, plan, max_words), schema)
