@@ -12,6 +12,7 @@ from staymart.llm import (
     language_id,
     license_notices,
     near_duplicates,
+    neighbour_graph,
     quality_rules,
     repeated_units,
     template_leaks,
@@ -93,3 +94,8 @@ def benchmark_leaks(spark: SparkSession, source: str) -> DataFrame:
 def telling_phrases(spark: SparkSession, source: str) -> DataFrame:
     """The phrases of each language whose words belong together most."""
     return collocations.collocations(read(spark, source, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, source: str) -> DataFrame:
+    """Groups of near-duplicate vectors and how many others each is linked with."""
+    return neighbour_graph.near_duplicate_vectors(read(spark, source, "embeddings").select("vec_id", "embedding"))
