@@ -5,7 +5,7 @@ Used by the command line (``python -m staymart``) and the tests.
 
 from __future__ import annotations
 
-from staymart.plans import approx, calendar, hosts, listings, models, reviews, scores, warehouse
+from staymart.plans import approx, calendar, comparables, hosts, listings, models, refresh, reviews, scores, warehouse
 from staymart.streaming import calendar as calendar_streams
 from staymart.streaming import reviews as review_streams
 
@@ -24,6 +24,7 @@ JOBS = {
     "warehouse_full_rebuild": warehouse.warehouse_full_rebuild,
     "warehouse_restart_after_failure": warehouse.warehouse_restart_after_failure,
     "warehouse_integrity_checks": warehouse.warehouse_integrity_checks,
+    "warehouse_incremental_refresh": refresh.warehouse_incremental_refresh,
     "facts_append_load": warehouse.facts_append_load,
     "facts_stored_layout": warehouse.facts_stored_layout,
     "times_stored_layout": warehouse.times_stored_layout,
@@ -33,6 +34,7 @@ JOBS = {
     "listings_latest_snapshot": listings.listings_latest_snapshot,
     "listings_history_scd2": listings.listings_history_scd2,
     "host_portfolio_summary": listings.host_portfolio_summary,
+    "comparable_listing_prices": comparables.comparable_listing_prices,
     "multi_city_hosts": listings.multi_city_hosts,
     "top_hosts_per_city": listings.top_hosts_per_city,
     "host_concentration": listings.host_concentration_job,

@@ -107,6 +107,29 @@ def keyed_listings(listings: DataFrame, room_types: DataFrame, neighbourhoods: D
     )
 
 
+def keyed_days(
+    listings: DataFrame,
+    calendar: DataFrame,
+    sentiment: DataFrame,
+    room_types: DataFrame,
+    neighbourhoods: DataFrame,
+    times: DataFrame,
+    bands=PRICE_BANDS,
+) -> DataFrame:
+    """Every listing-day with the four fact keys, its price and the measures of its listing."""
+    lst = keyed_listings(listings, room_types, neighbourhoods, sentiment)
+    cal = calendar_prices(calendar)
+    days = lst.join(cal, lst["id"] == cal["listing_id"], "left")
+    tm = bounded_broadcast(times.select(F.col("date").alias("_date"), "date_id"))
+    days = days.join(tm, days["date"] == tm["_date"], "left")
+    price = effective_price(F.col("calendar_price"), F.col("listing_price"))
+    return days.select(
+        "room_type_id", "date_id", "neighbourhood_id",
+        band_of(price, bands).alias("price_range_id"),
+        price.alias("price"), "availability_365", "positive", "negative",
+    )
+
+
 def facts(
     listings: DataFrame,
     calendar: DataFrame,
@@ -127,17 +150,7 @@ def facts(
     expression, then a two-phase aggregate whose partial step collapses the
     listing-days to at most one row per key combination per task.
     """
-    lst = keyed_listings(listings, room_types, neighbourhoods, sentiment)
-    cal = calendar_prices(calendar)
-    days = lst.join(cal, lst["id"] == cal["listing_id"], "left")
-    tm = bounded_broadcast(times.select(F.col("date").alias("_date"), "date_id"))
-    days = days.join(tm, days["date"] == tm["_date"], "left")
-    price = effective_price(F.col("calendar_price"), F.col("listing_price"))
-    days = days.select(
-        "room_type_id", "date_id", "neighbourhood_id",
-        band_of(price, bands).alias("price_range_id"),
-        price.alias("price"), "availability_365", "positive", "negative",
-    )
+    days = keyed_days(listings, calendar, sentiment, room_types, neighbourhoods, times, bands)
     out = days.groupBy(*FACT_KEYS).agg(
         F.count(F.lit(1)).alias("count"),
         F.avg("availability_365").alias("availability"),

@@ -335,19 +335,29 @@ def monthly_sentiment_trend(spark: SparkSession, source: str) -> DataFrame:
     return sentiment_trend(scored_reviews(i.review_lines(), i.lexicon()))
 
 
-def reviews_to_facts(spark: SparkSession, source: str) -> DataFrame:
-    """Raw dumps to facts: write parsed reviews, score them, write scores, then rebuild the warehouse."""
+def load_with_reviews(spark: SparkSession, listings: DataFrame, calendar: DataFrame, review_lines: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Write parsed reviews, score them, write scores, then rebuild the warehouse; returns the facts."""
     from staymart.plans.warehouse import fresh_warehouse, rebuild
 
-    i = Inputs(spark, source)
     reviews_folder = run_folder(spark, "parsed-reviews")
-    scored = cut_lineage(parse_and_score(i.review_lines(), i.lexicon()))
+    scored = cut_lineage(parse_and_score(review_lines, lexicon))
     csv_files.write_reviews(scored.select("listing_id", "review"), reviews_folder)
     scores_folder = run_folder(spark, "review-scores")
     csv_files.write_scores(scored, scores_folder)
     scores = csv_files.read_scores(spark, scores_folder)
-    wh = fresh_warehouse(spark)
-    return rebuild(wh, i.listings(), i.calendar(), scores=scores)
+    return rebuild(fresh_warehouse(spark), listings, calendar, scores=scores)
+
+
+def reviews_to_facts(spark: SparkSession, source: str) -> DataFrame:
+    """The warehouse from the raw tables, with the dumps' reviews scored on the way."""
+    i = Inputs(spark, source)
+    return load_with_reviews(spark, i.listings(), i.calendar(), i.review_lines(), i.lexicon())
+
+
+def load_raw_files(spark: SparkSession, feeds: str, dumps: str, lexicon: DataFrame) -> DataFrame:
+    """The warehouse from its raw files: the cities' CSVs in `feeds` and the review dumps in `dumps`."""
+    listings = cut_lineage(csv_files.read_listings_files(spark, feeds))
+    return load_with_reviews(spark, listings, csv_files.read_calendar_files(spark, feeds), text_dumps.read_dumps(spark, dumps), lexicon)
 
 
 def review_csv_export(spark: SparkSession, source: str) -> DataFrame:

@@ -8,6 +8,9 @@ names and then select and cast each column by name.
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,6 +92,40 @@ def read_listings(spark: SparkSession, folder: str) -> DataFrame:
     return bind_by_name(raw, LISTINGS_SCHEMA + [("city", "string")])
 
 
+CALENDAR_SCHEMA = [
+    ("listing_id", "bigint"), ("date", "date"), ("available", "string"), ("price", "string"), ("adjusted_price", "string"),
+    ("minimum_nights", "int"), ("maximum_nights", "int"), ("scraped_at", "timestamp_ntz"),
+]
+
+
+def read_city_files(spark: SparkSession, folder: str, suffix: str, schema: list[tuple[str, str]], multiline: bool) -> DataFrame:
+    """Feeds that lie side by side as `<City><suffix>`, the city standing only in the file name.
+
+    Every file may have its own columns in its own order; those it lacks are NULL and those
+    the schema lacks are dropped. Without ``multiline`` large files are split.
+    """
+    # One path per city.
+    found = spark.read.format("binaryFile").option("pathGlobFilter", f"*{suffix}").load(folder).select("path").orderBy("path").collect()
+    if not found:
+        raise FileNotFoundError(f"no file *{suffix} in {folder}")
+    feeds = []
+    for (path,) in found:
+        raw = read_csv(spark, path, multiline=multiline)
+        columns = [F.col(f"`{c}`").cast(t).alias(c) if c in raw.columns else F.lit(None).cast(t).alias(c) for c, t in schema]
+        feeds.append(raw.select(*columns, F.lit(unquote(path.rsplit("/", 1)[-1].removesuffix(suffix))).alias("city")))
+    return reduce(DataFrame.unionByName, feeds)
+
+
+def read_listings_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All cities' listings from files named `<City>Listings.csv`; names may hold line breaks."""
+    return read_city_files(spark, folder, "Listings.csv", LISTINGS_SCHEMA, multiline=True)
+
+
+def read_calendar_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All cities' calendars from files named `<City>Calendar.csv`, which hold no free text."""
+    return read_city_files(spark, folder, "Calendar.csv", CALENDAR_SCHEMA, multiline=False)
+
+
 def write_reviews(reviews: DataFrame, folder: str) -> None:
     """Parsed reviews as an ISO-8859-1 CSV folder with every value quoted.
 
