@@ -9,13 +9,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import partial
 from itertools import combinations
-from multiprocessing.pool import ThreadPool
 
 import numpy as np
 import pyarrow as pa
-from pyspark import inheritable_thread_target
-from pyspark.ml.classification import LinearSVC
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,26 +29,65 @@ FAMILIES = {
 SIZE = 4096
 #: Documents per language that the machines learn from.
 PER_LANGUAGE = 300
+#: Weight of the penalty on large weights, and gradient steps in training.
+PENALTY, STEPS = 0.01, 200
 
 _LETTERS = np.full(256, 32, np.uint8)
 _LETTERS[97:123] = _LETTERS[65:91] = np.arange(97, 123)
 _LETTERS[128:] = np.arange(128, 256)
 
 
-def _trigrams(data: np.ndarray) -> np.ndarray:
-    """The bucket of the trigram that starts at each byte; letters in lower case, the rest as spaces."""
+def _trigrams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The bucket of the trigram that starts at each byte; letters in lower case, the rest as spaces.
+
+    Spaces follow the end of every text, so that no text has a part in another's trigrams.
+    """
     x = _LETTERS[data]
     accented = np.concatenate([[False], data[:-1] == 0xC3]) & (data >= 0x80) & (data < 0x9F)
     x = np.concatenate([x + 32 * accented.astype(np.uint8), [32, 32]]).astype(np.uint32)
-    return ((x[:-2] * 65537 + x[1:-1] * 8191 + x[2:] * 131) * np.uint32(2654435761)) >> np.uint32(20)
+    second, third = x[1:-1].copy(), x[2:].copy()
+    ends = offsets[1:][np.diff(offsets) > 0]
+    second[ends - 1] = third[ends - 1] = 32
+    third[np.maximum(ends - 2, 0)] = 32
+    return ((x[:-2] * 65537 + second * 8191 + third * 131) * np.uint32(2654435761)) >> np.uint32(20)
 
 
-def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at, data, offsets in hashing.pieces(batch["text"]):
-            grams = _trigrams(data)
-            rows = [np.bincount(grams[a:b], minlength=SIZE) / max(1, b - a) for a, b in zip(offsets, offsets[1:], strict=False)]
-            yield pa.RecordBatch.from_arrays([batch["lang"].slice(at, len(rows)), pa.array([r.tolist() for r in rows])], ["lang", "x"])
+def _features(texts: pa.Array) -> np.ndarray:
+    """Relative frequencies of the trigrams of each text."""
+    rows = []
+    for _, data, offsets in hashing.pieces(texts):
+        grams = _trigrams(data, offsets)
+        rows += [np.bincount(grams[a:b], minlength=SIZE) / max(1, b - a) for a, b in zip(offsets, offsets[1:], strict=False)]
+    return np.array(rows)
+
+
+def _separated(x: np.ndarray, side: np.ndarray) -> tuple[np.ndarray, float]:
+    """Weights and intercept of the linear support vector machine that tells the sides 1 and -1 apart.
+
+    Minimises the squared hinge loss by accelerated gradient steps on features of equal spread.
+    """
+    spread = x.std(0)
+    scale = np.divide(1, spread, out=np.zeros_like(spread), where=spread > 0)
+    z = np.hstack([x * scale, np.ones((len(x), 1))])
+    share = np.where(side > 0, 0.5 / max(1, (side > 0).sum()), 0.5 / max(1, (side < 0).sum()))
+    v = np.ones(z.shape[1])
+    for _ in range(20):  # the largest curvature sets the length of a step
+        v = z.T @ (share * (z @ v))
+        v /= np.linalg.norm(v)
+    step = 1 / (2.2 * np.linalg.norm(z.T @ (share * (z @ v))) + PENALTY)
+    w = ahead = np.zeros(z.shape[1])
+    for k in range(STEPS):
+        short = np.maximum(0, 1 - side * (z @ ahead))
+        new = ahead - step * (PENALTY * ahead - 2 * z.T @ (share * side * short))
+        ahead, w = new + k / (k + 3) * (new - w), new
+    return w[:-1] * scale, float(w[-1])
+
+
+def _fit(rows: pa.Table) -> pa.Table:
+    """One machine from its texts, in an order that does not depend on how they arrived."""
+    rows = rows.sort_by([("h", "ascending"), ("text", "ascending")]).combine_chunks()
+    weights, intercept = _separated(_features(rows["text"].combine_chunks()), rows["side"].to_numpy().astype(float))
+    return pa.table({"machine": rows["machine"].slice(0, 1), "weights": [weights.tolist()], "intercept": [intercept]})
 
 
 def train(labelled: DataFrame, per_language: int = PER_LANGUAGE, families: dict = FAMILIES) -> list[tuple[str, str, bool, np.ndarray, float]]:
@@ -64,26 +99,22 @@ def train(labelled: DataFrame, per_language: int = PER_LANGUAGE, families: dict
     order = Window.partitionBy("lang").orderBy("h")
     chosen = known.withColumn("k", F.row_number().over(order)).where(F.col("k") <= per_language).select("doc_id")
     texts = labelled.join(bounded_broadcast(cut_lineage(chosen)), "doc_id", "left_semi").where("text is not null and lang is not null")
-    rows = texts.select("lang", "text").mapInArrow(_features, "lang string, x array<double>")
-    rows = cut_lineage(rows.select("lang", array_to_vector("x").alias("features")).coalesce(6))
-    langs = sorted(r[0] for r in rows.select("lang").distinct().collect())
+    texts = cut_lineage(texts.select("lang", "text", F.xxhash64("doc_id").alias("h")))
+    langs = sorted(r[0] for r in texts.select("lang").distinct().collect())
     family = {lang: families.get(lang, lang) for lang in langs}
     for lang in langs:  # a family with one language here goes by that language's name
         if list(family.values()).count(family[lang]) == 1:
             family[lang] = lang
 
-    def fit(task: tuple[str, str, dict, bool]) -> tuple[str, str, bool, np.ndarray, float]:
-        yes, no, of, between = task
-        own = [x for x in langs if of[x] in (yes, no)]
-        data = rows.where(F.col("lang").isin(own)).withColumn("label", F.col("lang").isin([x for x in own if of[x] == yes]).cast("double"))
-        model = LinearSVC(maxIter=15, regParam=0.01).fit(data)
-        return yes, no, between, model.coefficients.toArray(), model.intercept
-
     tasks = [(yes, no, family, True) for yes, no in combinations(sorted(set(family.values())), 2)]
     tasks += [(yes, no, {x: x for x in langs}, False) for yes, no in combinations(langs, 2) if family[yes] == family[no]]
-    with ThreadPool(8) as pool:  # each machine takes many short jobs, which leave room for others
-        machines = pool.map(inheritable_thread_target(labelled.sparkSession)(fit), tasks)
-    return machines or [(x, x, False, np.zeros(SIZE), 1.0) for x in langs[:1]]
+    sides = [(k, lang, 1 if of[lang] == yes else -1) for k, (yes, no, of, _) in enumerate(tasks) for lang in langs if of[lang] in (yes, no)]
+    if not tasks:
+        return [(x, x, False, np.zeros(SIZE), 1.0) for x in langs[:1]]
+    # Every machine is fitted in a task of its own; the sides have a row per machine and language.
+    sides = labelled.sparkSession.createDataFrame(sides, "machine int, lang string, side int")
+    fitted = texts.join(F.broadcast(sides), "lang").groupBy("machine").applyInArrow(_fit, "machine int, weights array<double>, intercept double")
+    return [(*tasks[r["machine"]][:2], tasks[r["machine"]][3], np.array(r["weights"]), r["intercept"]) for r in fitted.orderBy("machine").collect()]
 
 
 def _winner(classes: list[str], margins: dict[tuple[str, str], np.ndarray], n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -104,7 +135,7 @@ def _predict(machines: list, families: dict, batches: Iterator[pa.RecordBatch])
     for batch in batches:
         for at, data, offsets in hashing.pieces(batch["text"]):
             n, sizes = len(offsets) - 1, np.diff(offsets)
-            grams, full = _trigrams(data), np.flatnonzero(sizes)
+            grams, full = _trigrams(data, offsets), np.flatnonzero(sizes)
             margins = []
             for *_, weights, intercept in machines:
                 margin = np.zeros(n)

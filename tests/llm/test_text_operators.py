@@ -267,3 +267,15 @@ def test_archive_round_trip_and_salvage(spark):
         found = list(warc_archive.salvage(data))
         assert [r.get("record_id", r["record_type"]) for r in found] == ["<0>", "quarantined", "<2>"]
         assert sum(r["length"] for r in found) == len(data)
+
+
+def test_language_of_a_text_does_not_depend_on_its_neighbours(spark):
+    sample = {"en": "the house with the green door is here", "de": "das haus mit der grünen tür steht hier", "fr": "la maison à la porte verte est ici"}
+    rows = [(i, " ".join(random.Random(i).sample(t.split(), 6)), lang) for i, (lang, t) in enumerate(list(sample.items()) * 40)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    machines = language_id.train(labelled)
+    short = spark.createDataFrame([(i, t) for i, t in enumerate(["the", "das", "la", "haus", "x", "é", "is"] * 5)], "doc_id long, text string")
+    together = {r["doc_id"]: tuple(r)[1:] for r in language_id.identify(short.coalesce(1), machines).collect()}
+    turned = {r["doc_id"]: tuple(r)[1:] for r in language_id.identify(short.orderBy(short.doc_id.desc()).repartition(7), machines).collect()}
+    assert {k: (v[0], round(v[1], 9)) for k, v in together.items()} == {k: (v[0], round(v[1], 9)) for k, v in turned.items()}
+    assert len({together[k] for k in range(0, 35, 7)}) == 1
