@@ -8,16 +8,27 @@ stage. All stages but the last return the columns of the documents table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staymart.llm import curriculum, fuzzy_lines, language_id, near_duplicates, template_leaks
 from staymart.llm.tables import read
 from staymart.session import cut_lineage, run_folder
 
+#: Score from which a predicted language is taken for a document that has none.
+LANGUAGE_SCORE = 0.5
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Keeps the documents whose language can be told; null texts and those without letters go."""
-    found = cut_lineage(language_id.identify(docs, language_id.train(docs)).where("lang_pred != 'und'").select("doc_id").distinct())
-    return docs.where("text is not null").join(found, "doc_id", "left_semi").select(*docs.columns)
+    """Fills in missing languages; documents whose language cannot be told go.
+
+    These are null texts, texts without a letter, and, of the documents without a known
+    language, those that the model finds less likely than not to be in any it has learnt.
+    """
+    found = language_id.identify(docs, language_id.train(docs)).where("lang_pred != 'und'")
+    found = cut_lineage(found.groupBy(F.col("doc_id").alias("_of")).agg(F.max_by("lang_pred", "score").alias("_lang"), F.max("score").alias("_score")))
+    told = docs.where("text is not null").join(found, F.col("doc_id") == F.col("_of"))
+    sure = told.where(F.col("lang").isNotNull() | (F.col("_score") >= LANGUAGE_SCORE))
+    return sure.withColumn("lang", F.coalesce("lang", "_lang")).select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
