@@ -5,7 +5,22 @@ Used by the command line (``python -m staymart``) and the tests.
 
 from __future__ import annotations
 
-from staymart.plans import approx, calendar, comparables, hosts, listings, models, refresh, reviews, scores, warehouse
+from staymart.plans import (
+    approx,
+    calendar,
+    comparables,
+    hosts,
+    keywords,
+    listings,
+    models,
+    pricing,
+    refresh,
+    reviews,
+    scores,
+    spellings,
+    summaries,
+    warehouse,
+)
 from staymart.streaming import calendar as calendar_streams
 from staymart.streaming import reviews as review_streams
 
@@ -30,6 +45,8 @@ JOBS = {
     "times_stored_layout": warehouse.times_stored_layout,
     "facts_rollup_city_month": warehouse.facts_rollup_city_month,
     "facts_cube_city_room_band": warehouse.facts_cube_city_room_band,
+    "fact_sketch_rollup": summaries.fact_sketch_rollup,
+    "neighbourhood_spellings": spellings.neighbourhood_spellings,
     # listings
     "listings_latest_snapshot": listings.listings_latest_snapshot,
     "listings_history_scd2": listings.listings_history_scd2,
@@ -63,6 +80,8 @@ JOBS = {
     "sampled_listing_days": calendar.sampled_listing_days,
     "orphan_calendar_listings": calendar.orphan_calendar_listings,
     "host_city_rollup": calendar.host_city_rollup_job,
+    "listing_days_as_of": pricing.listing_days_as_of,
+    "dated_price_bands": pricing.dated_price_bands,
     # delivered scores
     "listing_average_sentiment": scores.listing_average_sentiment_job,
     "negative_only_listings": scores.negative_only_listings,
@@ -84,6 +103,7 @@ JOBS = {
     "review_token_frequency": reviews.review_token_frequency,
     "lexicon_coverage_by_city": reviews.lexicon_coverage_by_city,
     "review_keyword_search": reviews.review_keyword_search,
+    "neighbourhood_review_keywords": keywords.neighbourhood_review_keywords,
     "top_reviewed_listings_per_city": reviews.top_reviewed_listings_per_city,
     "score_reviews": reviews.score_reviews,
     "reviews_to_listing_sentiment": reviews.reviews_to_listing_sentiment,
