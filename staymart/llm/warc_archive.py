@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+import gzip
 import hashlib
 import re
 import zlib
@@ -13,19 +15,51 @@ from pyspark.sql import functions as F
 
 #: Payloads under this many bytes are stored again rather than referred to.
 REVISIT_BYTES = 1000
-#: Records in a file, so that a file fits in a task's memory.
-FILE_RECORDS = 2000
+#: Packed bytes after which a file ends; only a single record can make one much longer.
+FILE_BYTES = 32_000_000
+PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 END = b"\r\n\r\n"
-_NEXT = re.compile(rb"WARC/1\.[01]\r\n|\x1f\x8b\x08")
+_GZIP = b"\x1f\x8b\x08"
+_VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
+_VERSION_LINE_OR_MEMBER = re.compile(_VERSION_LINE.pattern + b"|" + re.escape(_GZIP))
+#: Packed bytes unpacked at a time.
+_STEP = 1 << 16
 
 
-def write_archive(pages: DataFrame, folder: str) -> None:
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Records as gzip members, put together to whole files of about FILE_BYTES.
+
+    The text writer ends each file with a zero byte. That is the last byte of any member
+    under 16 MB, so it is left to the writer; after a longer one comes an empty member.
+    """
+
+    def file(members: list[bytes]) -> pa.RecordBatch:
+        if members[-1][-1]:
+            members.append(gzip.compress(b"", mtime=0))
+        return pa.RecordBatch.from_pydict({"value": pa.array([b"".join(members)[:-1]], pa.binary())})
+
+    members, size = [], 0
+    for batch in batches:
+        for record in batch["value"]:
+            members.append(gzip.compress(record.as_py() + END, mtime=0))
+            size += len(members[-1])
+            if size >= FILE_BYTES:
+                yield file(members)
+                members, size = [], 0
+    if members:
+        yield file(members)
+
+
+def write_archive(pages: DataFrame, folder: str, captured: datetime.datetime | None = None) -> None:
     """Writes one record per page (page_id, url, html) into `folder`, a new one.
 
     The payload is the html in UTF-8, empty for null. Of equal payloads of at least
     REVISIT_BYTES, the page with the largest page_id is the response and the others are
     revisit records that refer to it; an exact copy of that row is a response as well.
+    Repeated rows give a record each; other columns are ignored. Every record is a gzip
+    member of its own, dated `captured` (UTC; now by default).
     """
+    date = (captured or datetime.datetime.now(datetime.UTC)).strftime("%Y-%m-%dT%H:%M:%SZ")
     body = F.coalesce("html", F.lit(""))
     page = pages.select("page_id", F.regexp_replace("url", r"[\r\n]", "").alias("url"), "html")
     large = page.where(F.octet_length("html") >= REVISIT_BYTES).select("page_id", F.sha1(F.encode("html", "UTF-8")).alias("digest"))
@@ -42,20 +76,23 @@ def write_archive(pages: DataFrame, folder: str) -> None:
         F.lit("WARC/1.1"),
         F.concat(F.lit("WARC-Type: "), F.when(again, "revisit").otherwise("response")),
         F.concat(F.lit("WARC-Record-ID: <urn:page:"), "page_id", F.lit(">")),
+        F.lit(f"WARC-Date: {date}"),
         F.concat(F.lit("WARC-Target-URI: "), "url"),
+        F.when(again, f"WARC-Profile: {PROFILE}"),
         F.concat(F.lit("WARC-Refers-To: <urn:page:"), "first", F.lit(">")),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), "digest"),
         F.lit("Content-Type: application/http; msgtype=response"),
         F.concat(F.lit("Content-Length: "), F.octet_length(block)),
     )
-    records = page.select(F.concat(head, F.lit("\r\n\r\n"), block).alias("value"))
-    records.write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", FILE_RECORDS).text(folder)
+    records = page.select(F.encode(F.concat(head, F.lit("\r\n\r\n"), block), "UTF-8").alias("value"))
+    files = records.mapInArrow(_pack, "value binary").select(F.col("value").cast("string"))
+    files.write.option("lineSep", "\0").option("maxRecordsPerFile", 1).text(folder)
 
 
 def _record(data: bytes, at: int) -> tuple[dict, int] | None:
     """The sound record that starts at a version line, and where it ends."""
     stop = data.find(END, at)
-    if not _NEXT.match(data, at) or stop < 0:
+    if not _VERSION_LINE.match(data, at) or stop < 0:
         return None
     lines = data[at:stop].decode("utf-8", "replace").split("\r\n")[1:]
     fields = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
@@ -83,38 +120,66 @@ def _record(data: bytes, at: int) -> tuple[dict, int] | None:
     }, end + 4
 
 
-def salvage(data: bytes) -> Iterator[dict]:
-    """Every sound record of an archive, with offset and length, and the gaps between them.
+def _unpack(data: bytes, at: int) -> tuple[bytes, int | None]:
+    """What can be unpacked of the gzip member at `at`, and where it ends (None if damaged or cut)."""
+    member, text, packed = zlib.decompressobj(31), bytearray(), memoryview(data)
+    while at < len(data) and not member.eof:
+        before, piece = member.copy(), packed[at : at + _STEP]
+        try:
+            text += member.decompress(piece)
+        except zlib.error:
+            # Byte by byte, to keep all that comes before the damage.
+            try:
+                for i in range(len(piece)):
+                    text += before.decompress(piece[i : i + 1])
+            except zlib.error:
+                pass
+            return bytes(text), None
+        at += len(piece)
+    return bytes(text), at - len(member.unused_data) if member.eof else None
+
+
+def salvage(data: bytes, members: bool = True) -> Iterator[dict]:
+    """Every sound record of an archive, and the byte ranges that hold none.
 
-    Reads plain records and gzip members. A record whose length, end mark or digest is
-    wrong, or a member that cannot be unpacked, is left at the next version line or member
-    header from which a sound record follows. What lies between is a row of record_type
-    `quarantined` with its offset and length.
+    Reads plain records and, with `members`, gzip members of one or more records. After a
+    record whose length, end mark or digest is wrong, or a member that can't be unpacked,
+    reading goes on at the next version line or member header from which a sound record
+    follows. What lies between is a row of record_type `quarantined`.
+
+    offset and length are those of the record or gap in `data`. For what was found within
+    a member they are the member's, and member_offset and member_length tell the place in
+    its unpacked text. A damaged member gives the records before the damage and a
+    quarantined row for the rest, whose member_length is None.
     """
+    marks = _VERSION_LINE_OR_MEMBER if members else _VERSION_LINE
     at = gap = 0
     while at < len(data):
-        found: list[dict] = []
-        upto = at
-        if data[at : at + 3] == b"\x1f\x8b\x08":
-            member = zlib.decompressobj(31)
-            try:
-                text = member.decompress(data[at:])
-                if member.eof:
-                    found = [x for x in salvage(text) if x["record_type"] != "quarantined"]
-                    upto = len(data) - len(member.unused_data)
-            except zlib.error:
-                pass
-        elif sound := _record(data, at):
-            found, upto = [sound[0]], sound[1]
-        if found:
+        rows: list[dict] = []
+        upto = None
+        if members and data.startswith(_GZIP, at):
+            text, upto = _unpack(data, at)
+            rows = list(salvage(text, members=False))
+            sound = any(r["record_type"] != "quarantined" for r in rows) or (upto is not None and not text)
+            if sound and upto is None:
+                if rows[-1]["record_type"] != "quarantined":
+                    rows.append({"record_type": "quarantined", "offset": len(text)})
+                rows[-1]["length"] = None
+            rows = [r | {"member_offset": r["offset"], "member_length": r["length"]} for r in rows]
+        elif found := _record(data, at):
+            rows, upto, sound = [found[0]], found[1], True
+        else:
+            sound = False
+        if upto is None:
+            following = marks.search(data, at + 1)
+            upto = following.start() if following else len(data)
+        if sound:
             if gap < at:
                 yield {"record_type": "quarantined", "offset": gap, "length": at - gap}
-            for record in found:
-                yield record | {"offset": at, "length": upto - at}
-            at = gap = upto
-        else:
-            following = _NEXT.search(data, at + 1)
-            at = following.start() if following else len(data)
+            for row in rows:
+                yield row | {"offset": at, "length": upto - at}
+            gap = upto
+        at = upto
     if gap < len(data):
         yield {"record_type": "quarantined", "offset": gap, "length": len(data) - gap}
 
@@ -122,6 +187,7 @@ def salvage(data: bytes) -> Iterator[dict]:
 _FIELDS = {
     "record_id": pa.string(), "record_type": pa.string(), "target_uri": pa.string(), "refers_to": pa.string(),
     "payload_digest": pa.string(), "payload_bytes": pa.int64(), "payload": pa.binary(), "offset": pa.int64(), "length": pa.int64(),
+    "member_offset": pa.int64(), "member_length": pa.int64(),
 }
 
 
@@ -143,7 +209,9 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """All records of the folder's archives and the byte ranges put in quarantine.
 
     Columns: file, record_id, record_type, target_uri, refers_to, payload_digest,
-    payload_bytes, payload (null for revisits), offset, length. Empty files give no rows.
+    payload_bytes, payload (null for revisits), offset, length, member_offset,
+    member_length (see `salvage`). Empty files give no rows. A task holds a file and one
+    unpacked member of it, so files must stay under 2 GB.
     """
     types = {"string": "string", "int64": "long", "binary": "binary"}
     schema = ", ".join(["file string", *[f"{k} {types[str(v)]}" for k, v in _FIELDS.items()]])

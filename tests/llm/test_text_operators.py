@@ -269,6 +269,48 @@ def test_archive_round_trip_and_salvage(spark):
         assert sum(r["length"] for r in found) == len(data)
 
 
+def test_damage_within_members():
+    import gzip
+
+    record = b"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <%d>\r\nContent-Length: 40\r\n\r\n%s\r\n\r\n"
+    rng = random.Random(3)
+    plain = [record % (k, rng.randbytes(20).hex().encode()) for k in range(3000)]
+    names = lambda rows: [r.get("record_id", r["record_type"]) for r in rows]
+    # Deliberately corrupted: a wrong length inside a sound member, a cut file, a damaged middle.
+    wrong = gzip.compress(plain[0] + plain[1].replace(b"40", b"39") + plain[2]) + gzip.compress(plain[3])
+    found = list(warc_archive.salvage(wrong))
+    assert names(found) == ["<0>", "quarantined", "<2>", "<3>"]
+    assert (found[1]["member_offset"], found[1]["member_length"]) == (len(plain[0]), len(plain[1]))
+    whole = gzip.compress(b"".join(plain))
+    cut = names(warc_archive.salvage(whole[:-20]))
+    assert len(cut) >= 2990 and cut[-1] == "quarantined" and cut[:-1] == [f"<{k}>" for k in range(len(cut) - 1)]
+    half = len(whole) // 2
+    torn = list(warc_archive.salvage(whole[:half] + bytes(50) + whole[half + 50 :] + gzip.compress(plain[7])))
+    sound = [n for n in names(torn) if n != "quarantined"]
+    assert len(sound) > 1300 and sound[:1300] == [f"<{k}>" for k in range(1300)] and sound[-1] == "<7>" and "quarantined" in names(torn)
+
+
+def test_archive_of_odd_pages(spark):
+    import gzip
+
+    long = "long text " * 2_000_000
+    rows = [(1, "u", long, 5), (2, "u", None, 5), (3, None, "é", 5), (3, None, "é", 5), (None, "u", "x", 5), (9, "v", long, 5)]
+    schema = "page_id long, url string, html string, digest int"
+    folder = run_folder(spark, "test-warc")
+    warc_archive.write_archive(spark.createDataFrame(rows, schema).coalesce(1), folder)
+    found = warc_archive.read_archive(spark, folder).collect()
+    assert sorted((r["record_type"], r["payload_bytes"]) for r in found) == sorted(
+        [("revisit", len(long)), ("response", len(long)), ("response", 0), ("response", 2), ("response", 2), ("response", 1)]
+    )
+    files = spark.read.format("binaryFile").load(folder).collect()
+    # Any gzip tool can read the files: nothing is left over after the last member.
+    heads = b"".join(gzip.decompress(f["content"]) for f in files)
+    assert heads.count(b"WARC-Date: ") == len(rows) and heads.count(b"WARC-Profile: ") == 1
+    empty = run_folder(spark, "test-warc")
+    warc_archive.write_archive(spark.createDataFrame([], schema), empty)
+    assert warc_archive.read_archive(spark, empty).count() == 0
+
+
 def test_language_of_a_text_does_not_depend_on_its_neighbours(spark):
     sample = {"en": "the house with the green door is here", "de": "das haus mit der grünen tür steht hier", "fr": "la maison à la porte verte est ici"}
     rows = [(i, " ".join(random.Random(i).sample(t.split(), 6)), lang) for i, (lang, t) in enumerate(list(sample.items()) * 40)]
