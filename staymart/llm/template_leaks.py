@@ -3,22 +3,25 @@
 Texts are reduced to templates: numbers, units and names become typed placeholders. A
 capitalised word that starts a sentence may be a name or not, so such texts have two
 templates, one for each reading. Windows of template words are hashed and joined to those of the benchmark;
-for documents that hit, the replaced values are then checked for consistency.
+for documents that hit, the replaced values are then checked for consistency. Items shorter
+than a window are looked for as a whole.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staymart.llm.tables import bind, window_hashes
 from staymart.operators.joins import bounded_broadcast
 from staymart.session import cut_lineage
 
-#: Template words in a window, and how many of them must be plain words.
+#: Template words in a window, and how many of them must be plain words for other values to count.
 WINDOW, PLAIN = 12, 6
+#: Items of fewer words are everyday phrases that any text may hold; they match nothing.
+SHORTEST = 5
 #: Units that may follow a number.
 UNITS = "km|cm|mm|m|mi|miles|ft|feet|kg|g|lb|lbs|mph|kmh|s|sec|min|minutes|h|hours|days|years|l|ml|usd|eur|dollars|euros|percent"
 #: Marks (private-use characters) that start a name, a unit, or a word that may be a name.
@@ -47,16 +50,37 @@ def _template(word: Column) -> Column:
     return F.when(word < ":", "0").when(word >= NAME, F.substring(word, 1, 1)).otherwise(word)
 
 
-def _hashed(rows: DataFrame, key: str) -> DataFrame:
-    """(key, reading, words, windows): windows[i] hashes the template of WINDOW words from i."""
-    out = rows.select(key, F.posexplode_outer(_readings(F.col("text"))).alias("reading", "words"))
-    return out.withColumn("windows", window_hashes(F.transform("words", lambda w: F.xxhash64(_template(w))), WINDOW))
+def _hashed(texts: DataFrame, key: str, kinds: list[tuple[int, bool]]) -> DataFrame:
+    """(key, reading, words, size, exact, windows): windows[i] hashes the `size` words from i,
+    as they are if exact, else their template."""
+    out = texts.select(key, F.posexplode_outer(_readings(F.col("text"))).alias("reading", "words"))
+
+    def table(size: int, exact: bool) -> Column:
+        hashes = F.transform("words", lambda w: F.xxhash64(w if exact else _template(w)))
+        return F.struct(F.lit(size).alias("size"), F.lit(exact).alias("exact"), window_hashes(hashes, size).alias("windows"))
+
+    return out.select("*", F.inline(F.array(*[table(*kind) for kind in kinds])))
 
 
 def _slots(words: Column) -> Column:
     return F.filter(words, lambda w: (w < ":") | (w >= NAME))
 
 
+def _item_windows(benchmark: DataFrame) -> DataFrame:
+    """(item_id, size, exact, hash, slots) of all windows to look for.
+
+    exact: the window has too few plain words to be told by its template, so its values
+    must be the same. Such windows are used for items that have no others.
+    """
+    kinds = [(size, exact) for size in range(SHORTEST, WINDOW + 1) for exact in (False, True)]
+    windows = _hashed(benchmark.select("item_id", "text"), "item_id", kinds).where(F.col("size") == F.least(F.size("words"), F.lit(WINDOW)))
+    windows = windows.select("item_id", "words", "size", "exact", F.posexplode("windows").alias("at", "hash")).where(F.col("at") <= F.size("words") - F.col("size"))
+    windows = windows.withColumn("slots", _slots(F.slice("words", F.col("at") + 1, F.col("size"))))
+    windows = windows.where(F.col("exact") == (F.col("size") - F.size("slots") < PLAIN))
+    least = F.min("exact").over(Window.partitionBy("item_id"))
+    return windows.withColumn("least", least).where(F.col("exact") == F.col("least")).select("item_id", "size", "exact", "hash", "slots").distinct()
+
+
 def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and benchmark item found in it: doc_id, item_id, n_windows,
     first_word, changed.
@@ -64,27 +88,32 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     A window counts if it matches the item's template and its values are consistent: equal
     values of the item are equal in the document and different ones differ. changed says
     that every match has other values than the item: the question was re-parameterised.
-    Null texts and texts shorter than a window match nothing; item texts that are alike
-    all match.
+    Items of SHORTEST words or more are found, those shorter than a window as a whole; an
+    item with few plain words is found only with its own values. Null texts match nothing;
+    item texts that are alike all match. Repeated rows count once, other columns are ignored.
     """
-    items = _hashed(benchmark.select("item_id", "text"), "item_id")
-    windows = items.select("item_id", "words", F.posexplode_outer("windows").alias("at", "hash")).where(F.col("at") <= F.size("words") - WINDOW)
-    windows = windows.withColumn("slots", _slots(F.slice("words", F.col("at") + 1, F.lit(WINDOW))))
-    windows = cut_lineage(windows.where(F.size("slots") <= WINDOW - PLAIN).select("item_id", "hash", "slots"))
-    hashes = bounded_broadcast(windows.select("hash").distinct())
-
-    starts = _hashed(docs.select("doc_id", "text"), "doc_id").select("doc_id", "reading", F.posexplode_outer("windows").alias("at", "hash"))
-    hits = cut_lineage(starts.join(hashes, "hash", "left_semi"))
-    places = bounded_broadcast(hits.groupBy("doc_id").agg(F.collect_set(F.struct("reading", "at")).alias("places")))
+    windows = cut_lineage(_item_windows(benchmark))
+    # At most two rows for each size up to WINDOW.
+    kinds = sorted(map(tuple, windows.select("size", "exact").distinct().collect())) or [(WINDOW, False)]
+    hashes = bounded_broadcast(windows.select("size", "exact", "hash").distinct())
+
+    starts = _hashed(docs.select("doc_id", "text"), "doc_id", kinds)
+    starts = starts.select("doc_id", "reading", "size", "exact", F.posexplode_outer("windows").alias("at", "hash"))
+    hits = cut_lineage(starts.join(hashes, ["size", "exact", "hash"], "left_semi"))
     # Only documents that hit are read again for the values behind their placeholders.
-    texts = docs.select("doc_id", "text").join(places, "doc_id")
-    values = texts.select("doc_id", _readings(F.col("text")).alias("readings"), "places").select("doc_id", "readings", F.inline("places"))
-    words = F.get("readings", F.col("reading"))
-    values = values.select("doc_id", "reading", "at", _slots(F.slice(words, F.col("at") + 1, F.lit(WINDOW))).alias("values"))
-    met = hits.join(values, ["doc_id", "reading", "at"]).join(bounded_broadcast(windows), "hash").where(F.size("values") == F.size("slots"))
+    texts = docs.select("doc_id", "text").join(bounded_broadcast(hits.select("doc_id").distinct()), "doc_id", "left_semi")
+    places = hits.groupBy("doc_id").agg(F.collect_set(F.struct("reading", "size", "exact", "at", "hash")).alias("places"))
+
+    def value(readings: Column) -> Callable[[Column], Column]:
+        words = lambda p: F.slice(F.get(readings, p["reading"]), p["at"] + 1, p["size"])
+        return lambda p: F.struct(p["size"], p["exact"], p["hash"], p["at"], _slots(words(p)).alias("values"))
+
+    found = bind(_readings(F.col("text")), lambda readings: F.transform("places", value(readings)))
+    values = texts.join(places, "doc_id").select("doc_id", F.inline(found).alias("size", "exact", "hash", "at", "values"))
+    met = values.join(bounded_broadcast(windows), ["size", "exact", "hash"]).where(F.size("values") == F.size("slots"))
     same_pattern = F.transform("slots", lambda v: F.array_position("slots", v)) == F.transform("values", lambda v: F.array_position("values", v))
     return (
-        met.where(same_pattern)
+        met.where(F.when(F.col("exact"), F.col("slots") == F.col("values")).otherwise(same_pattern))
         .groupBy("doc_id", "item_id")
         .agg(
             F.countDistinct("at").alias("n_windows"),

@@ -226,6 +226,21 @@ def test_template_leaks_with_names_at_sentence_starts(spark):
     assert got[0]["n_windows"] == got[1]["n_windows"] > got[2]["n_windows"]
 
 
+def test_template_leaks_of_short_items(spark, empty):
+    # Invented items: a short question, one with few plain words, one of numbers only, and an everyday phrase.
+    asks = ["Which river flows through the old town?", "What is 17 times 23?", " ".join(map(str, range(100, 130))), "Thank you", None]
+    items = spark.createDataFrame([(k, t, "x") for k, t in enumerate(asks)], "item_id long, text string, doc_id string")
+    texts = [f"So: {asks[0]} Nobody knew.", f"Quiz. {asks[1]} Easy!", "Quiz. What is 18 times 23? Easy!", f"{asks[2]} 7", "Thank you. " * 9, "Which river flows through the new town?", None]
+    texts.append("12 13 " * 300_000 + asks[0])
+    rows = [(k, t, k) for k, t in enumerate(texts)]
+    docs = spark.createDataFrame([*rows, rows[0]], "doc_id long, text string, item_id long")
+    got = {(r["doc_id"], r["item_id"]): r for r in template_leaks.leaks(docs, items).collect()}
+    assert set(got) == {(0, 0), (1, 1), (3, 2), (7, 0)} and not any(r["changed"] for r in got.values())
+    assert got[0, 0]["first_word"] == 1 and got[3, 2]["n_windows"] == 19 and got[7, 0]["first_word"] == 600_000
+    assert template_leaks.leaks(docs, items.where("false")).count() == 0
+    assert [r["doc_id"] for r in template_leaks.without_leaks(docs, items).orderBy("doc_id").collect()] == [2, 4, 5, 6]
+
+
 def test_languages(spark, empty):
     # Invented languages, each with letters of its own.
     sounds = {"en": "th wh ing", "de": "sch ung pf", "fr": "eau oi ç", "es": "ción ñ ue"}
