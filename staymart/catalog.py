@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from staymart.plans import (
     approx,
+    buckets,
     calendar,
     comparables,
     hosts,
@@ -19,6 +20,7 @@ from staymart.plans import (
     scores,
     spellings,
     summaries,
+    topics,
     warehouse,
 )
 from staymart.streaming import calendar as calendar_streams
@@ -80,6 +82,7 @@ JOBS = {
     "sampled_listing_days": calendar.sampled_listing_days,
     "orphan_calendar_listings": calendar.orphan_calendar_listings,
     "host_city_rollup": calendar.host_city_rollup_job,
+    "bucketed_listing_days": buckets.bucketed_listing_days,
     "listing_days_as_of": pricing.listing_days_as_of,
     "dated_price_bands": pricing.dated_price_bands,
     # delivered scores
@@ -103,6 +106,7 @@ JOBS = {
     "review_token_frequency": reviews.review_token_frequency,
     "lexicon_coverage_by_city": reviews.lexicon_coverage_by_city,
     "review_keyword_search": reviews.review_keyword_search,
+    "review_topics": topics.review_topics,
     "neighbourhood_review_keywords": keywords.neighbourhood_review_keywords,
     "top_reviewed_listings_per_city": reviews.top_reviewed_listings_per_city,
     "score_reviews": reviews.score_reviews,
@@ -137,4 +141,5 @@ SQL_OF = {
     "warehouse_full_rebuild": "build_facts",
     "warehouse_restart_after_failure": "build_facts",
     "facts_append_load": "build_facts",
+    "bucketed_listing_days": "listing_days",
 }
