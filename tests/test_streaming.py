@@ -90,6 +90,23 @@ def test_price_alerts_match_batch(spark, sf001):
     assert rows(JOBS["stream_price_change_alerts"](spark, sf001)) == rows(expected)
 
 
+def scrapes(spark, *days_and_prices):
+    rows = ", ".join(f"(1L, DATE'2024-05-01', TIMESTAMP_NTZ'2024-01-{day} 00:00:00', '${price}')" for day, price in days_and_prices)
+    return spark.sql(f"SELECT * FROM VALUES {rows} AS t(listing_id, date, scraped_at, price)")
+
+
+def test_late_scrape_withdraws_an_alert(spark):
+    landing, checkpoint = run_folder(spark, "landing"), run_folder(spark, "checkpoint")
+    history, alerts = sc.state(spark, run_folder(spark, "history")), sc.state(spark, run_folder(spark, "alerts"))
+    seen = []
+    # The first scrape alone gives no alert, the third one does, and the second, arriving last, splits the step in two small ones.
+    for number, scrape in enumerate([("01", "100"), ("03", "130"), ("02", "115")]):
+        scrapes(spark, scrape).coalesce(1).write.parquet(f"{landing}/{number}")
+        sc.maintain_price_alerts(stream_files(spark, landing), history, alerts, checkpoint)
+        seen.append([(int(r["old_price"]), int(r["new_price"])) for r in alerts.rows().collect()])
+    assert seen == [[], [(100, 130)], []]
+
+
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
 def test_listing_sentiment_counts(spark, request, tables):
     source = request.getfixturevalue(tables)
