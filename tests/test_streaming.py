@@ -14,7 +14,7 @@ from staymart.plans.reviews import parse_dumps
 from staymart.session import run_folder
 from staymart.streaming import calendar as sc
 from staymart.streaming import reviews as sr
-from staymart.streaming.common import stream_files
+from staymart.streaming.common import run_until_caught_up, stream_files, stream_table
 
 
 def rows(df):
@@ -107,6 +107,13 @@ def test_late_scrape_withdraws_an_alert(spark):
     assert seen == [[], [(100, 130)], []]
 
 
+def test_stream_takes_all_waiting_files_of_a_table_at_once(spark, tmp_path):
+    spark.range(40).repartition(4).write.parquet(f"{tmp_path}/numbers.parquet")
+    batches = []
+    run_until_caught_up(stream_table(spark, str(tmp_path), "numbers"), run_folder(spark, "checkpoint"), lambda batch, _: batches.append(batch.count()))
+    assert batches == [40]
+
+
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
 def test_listing_sentiment_counts(spark, request, tables):
     source = request.getfixturevalue(tables)
