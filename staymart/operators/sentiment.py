@@ -26,11 +26,12 @@ LEXICON_BROADCAST_MAX_ROWS = 1_000_000
 def _scoring_sql(arr: str, has_lower: str, but: str) -> str:
     """SQL of the summed token valences of one review.
 
-    ``arr`` is array<struct<t: token as written, v: valence (0 if none), k: kind>>;
-    ``has_lower`` tells whether the review text holds a lower-case letter; ``but`` is
-    the 1-based position of the first token "but" (0 if none). Each token
-    is weighed once from its own entry and the three entries before it (``get`` gives
-    NULL before the start), so the cost is linear in the number of tokens.
+    ``arr`` is array<struct<pos: place in the review, t: token as written, v: valence (0 if
+    none), k: kind>> in order, where tokens outside the lexicon may be missing; ``has_lower``
+    tells whether the review text holds a lower-case letter; ``but`` is the place of the
+    first token "but" (NULL if none). Each token is weighed once from its own entry and the
+    three entries before it (``get`` gives NULL before the start) as far as these lie within
+    three places, so the cost is linear in the number of tokens.
     """
     d1, d2, d3 = C.SENTIMENT_BOOSTER_DECAY
     step = C.SENTIMENT_BOOSTER_STEP
@@ -39,25 +40,29 @@ def _scoring_sql(arr: str, has_lower: str, but: str) -> str:
     def kind(back: int) -> str:
         return f"get({arr}, j - {back}).k"
 
-    def boost(back: int, decay: float) -> str:
+    def places(back: int) -> str:
+        return f"(x.pos - get({arr}, j - {back}).pos)"
+
+    def boost(back: int) -> str:
+        decay = f"(CASE {places(back)} WHEN 1 THEN {d1} WHEN 2 THEN {d2} WHEN 3 THEN {d3} ELSE 0D END)"
         return (
             f"(CASE WHEN {kind(back)} = 'booster' THEN signum(x.v) * {step} * {decay} "
             f"WHEN {kind(back)} = 'dampener' THEN -signum(x.v) * {step} * {decay} ELSE 0D END)"
         )
 
     def negator(back: int) -> str:
-        return f"(CASE WHEN {kind(back)} = 'negator' THEN 1 ELSE 0 END)"
+        return f"(CASE WHEN {kind(back)} = 'negator' AND {places(back)} <= 3 THEN 1 ELSE 0 END)"
 
     caps = (
         f"CASE WHEN {has_lower} AND x.t = upper(x.t) AND x.t <> lower(x.t) "
         f"THEN signum(x.v) * {C.SENTIMENT_CAPS_INCREMENT} ELSE 0D END"
     )
     weight = (
-        f"CASE WHEN {but} = 0 THEN 1D WHEN j + 1 < {but} THEN {before} "
-        f"WHEN j + 1 > {but} THEN {after} ELSE 1D END"
+        f"CASE WHEN {but} IS NULL THEN 1D WHEN x.pos < {but} THEN {before} "
+        f"WHEN x.pos > {but} THEN {after} ELSE 1D END"
     )
     term = (
-        f"(x.v + {caps} + {boost(1, d1)} + {boost(2, d2)} + {boost(3, d3)})"
+        f"(x.v + {caps} + {boost(1)} + {boost(2)} + {boost(3)})"
         f" * pow({C.SENTIMENT_NEGATION_FACTOR}, {negator(1)} + {negator(2)} + {negator(3)})"
         f" * ({weight})"
     )
@@ -103,10 +108,13 @@ def lexicon_side(lexicon: DataFrame) -> DataFrame:
 
 
 def compound_from_tokens(arr: str, text: str) -> Column:
-    """Compound score of ``text`` from its token array ``arr`` (structs with t, v, k, in order)."""
+    """Compound score of ``text`` from ``arr``: structs with pos, t, v and k, in order.
+
+    Only tokens of the lexicon and "but" count; others may be missing.
+    """
     # Review-level facts are bound once per review, never re-evaluated per token.
     context = (
-        f"named_struct('but', array_position(transform({arr}, x -> lower(x.t)), 'but'), "
+        f"named_struct('but', get(filter({arr}, x -> lower(x.t) = 'but'), 0).pos, "
         f"'low', coalesce({text}, '') RLIKE '\\\\p{{Ll}}')"
     )
     total = f"aggregate(array({context}), 0D, (_acc0, _c) -> {_scoring_sql(arr, '_c.low', '_c.but')})"

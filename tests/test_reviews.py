@@ -1,6 +1,7 @@
 """Review parsing and scoring against brute-force Python statements of the same rules."""
 
 import os
+import re
 import tempfile
 
 import pytest
@@ -52,6 +53,14 @@ def test_parse_does_not_depend_on_blocks(golden, block):
     assert got == ref
 
 
+def test_scoring_shuffles_the_lines_once(spark, golden):
+    lexicon = spark.createDataFrame(LEXICON, "token string, valence double, kind string")
+    plan = R.parse_and_score(golden, lexicon)._jdf.queryExecution().executedPlan().toString()
+    keys = [re.sub(r"#\d+L?", "", k) for k in re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)]
+    # The lines go to their header's block; the other two belong to the summary per block.
+    assert sorted(keys) == ["file", "file, _own", "file, block"]
+
+
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
 def test_parse_matches_python(spark, request, tables):
     lines = spark.read.parquet(os.path.join(request.getfixturevalue(tables), "review_lines.parquet"))
