@@ -61,6 +61,14 @@ def test_scoring_shuffles_the_lines_once(spark, golden):
     assert sorted(keys) == ["file", "file, _own", "file, block"]
 
 
+def test_token_frequency_reads_each_review_once(spark):
+    # Made-up reviews: one repeats a word.
+    parsed = spark.createDataFrame([("Good good bed",), ("good view",)], "review string")
+    counted = R.token_frequency(parsed, top=2)
+    assert [tuple(r) for r in counted.collect()] == [(1, "good", 3, 2), (2, "bed", 1, 1)]
+    assert counted._jdf.queryExecution().optimizedPlan().toString().count("Generate explode") == 1
+
+
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
 def test_parse_matches_python(spark, request, tables):
     lines = spark.read.parquet(os.path.join(request.getfixturevalue(tables), "review_lines.parquet"))
