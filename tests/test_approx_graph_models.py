@@ -3,6 +3,7 @@
 import itertools
 import math
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from staymart.catalog import JOBS
 from staymart.functions.money import money_or_null
 from staymart.operators.graph import connected_components
-from staymart.operators.similarity import similar_pairs
+from staymart.operators.similarity import candidate_pairs, similar_pairs
 from staymart.plans import models
 from staymart.plans.calendar import latest_calendar
 from staymart.plans.reviews import headers, parse_dumps
@@ -86,6 +87,19 @@ def test_similar_pairs_brute_force(spark):
         assert got[k] == pytest.approx(want[k], abs=1e-9)
 
 
+def test_sets_of_common_words_rarely_become_candidates(spark):
+    # Made-up sets of 20 out of 28 tokens: all pairs are somewhat alike, few are similar.
+    rng = random.Random(5)
+    sets = {i: set(rng.sample(range(28), 20)) for i in range(600)}
+    df = spark.createDataFrame([(i, sorted(s)) for i, s in sets.items()], "set_key long, toks array<int>")
+    hashed = df.select("set_key", F.transform("toks", lambda t: F.xxhash64(t)).alias("set"))
+    found = {(r["ka"], r["kb"]) for r in candidate_pairs(hashed).collect()}
+    similar = {(i, j) for i, j in itertools.combinations(sets, 2) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])}
+    assert len(similar) > 100
+    assert len(found & similar) >= 0.9 * len(similar)
+    assert len(found) <= 3 * len(similar)
+
+
 def test_connected_components_brute_force(spark):
     edges = [(1, 2), (2, 3), (10, 11), (4, 4), (12, 11), (20, 30), (30, 40), (40, 20)]
     df = spark.createDataFrame(edges, "src long, dst long")
