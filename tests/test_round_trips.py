@@ -47,6 +47,22 @@ def test_review_dump_text_any_split(spark, sf001):
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
 
 
+def test_numbering_dump_lines_does_not_shuffle_them(spark, capsys):
+    # Made-up dump lines.
+    lines = [("ParisReviews_1.txt", n, f"line {n}".encode()) for n in range(1, 50)]
+    folder = run_folder(spark, "dump-plan-test")
+    text_dumps.write_dumps(spark.createDataFrame(lines, "file string, line_no long, line binary"), folder)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        back = text_dumps.read_dumps(spark, folder)
+        assert sorted((r["file"], r["line_no"], bytes(r["line"])) for r in back.collect()) == lines
+        back.explain()
+        assert "SortMergeJoin" not in capsys.readouterr().out
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
 def test_scores_csv(spark, request, tables):
     source = request.getfixturevalue(tables)
