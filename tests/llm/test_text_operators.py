@@ -5,6 +5,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 
 from staymart.llm import (
@@ -13,6 +14,7 @@ from staymart.llm import (
     jobs,
     language_id,
     license_notices,
+    linking,
     near_duplicates,
     quality_rules,
     repeated_units,
@@ -116,6 +118,34 @@ def test_fuzzy_lines_finds_short_near_copies(spark):
     assert len(similar) > 1000 and len(similar - found) < 0.005 * len(similar)
 
 
+def test_lines_that_meet_by_chance_are_not_connected(spark):
+    # Made-up signatures: 1 is unlike the others, 2 and 3 are alike, 4 differs from 3 in one minhash; 5 is alone.
+    rows = [(1, 0, 0, [7]), (2, -1, -1, [7, 8]), (3, -1, -1, [7]), (4, -1, -2, [8]), (5, -1, -1, [9])]
+    pairs = linking.alike(spark.createDataFrame(rows, "id long, s long, t long, keys array<long>"))
+    assert {tuple(sorted(p)) for p in pairs.collect()} == {(2, 3), (2, 4)}
+
+
+def test_similar_links_connect_what_all_pairs_connect():
+    rng = np.random.default_rng(5)
+    for _ in range(50):
+        bases = [rng.integers(0, 60, 20) for _ in range(4)]
+        sets = [np.unique(np.concatenate([bases[k % 4][k % 3 :], rng.integers(0, 60, k % 5)])) for k in range(24)]
+        want, got = list(range(24)), list(range(24))
+        alike = [(a, b) for a in range(24) for b in range(a) if 5 * len(np.intersect1d(sets[a], sets[b])) >= 4 * len(np.union1d(sets[a], sets[b]))]
+        links = linking.similar_links(sets, 0.8)
+        assert {(max(p), min(p)) for p in links} <= set(alike)
+        for group, pairs in ((want, alike), (got, links)):
+            for a, b in pairs:
+                group[:] = [min(group[a], group[b]) if g in (group[a], group[b]) else g for g in group]
+        assert got == want
+
+
+def test_near_copies_are_linked_to_their_common_source():
+    source = np.arange(100)
+    copies = [np.concatenate([np.delete(source, k), [1000 + k]]) for k in range(40)]
+    assert sorted(linking.similar_links([*copies, source], 0.8)) == [(40, k) for k in range(40)]
+
+
 def test_repeated_passages(spark, empty):
     passage = ". ".join(" ".join(prose(k, 15)) for k in (6, 7, 8)) + "."
     rows = [(1, f"Own début here. {passage} End one."), (2, f"Ünrelated start. {passage.upper()} Other end."), (3, "Own."), (4, None)]
