@@ -271,6 +271,20 @@ def test_template_leaks_of_short_items(spark, empty):
     assert [r["doc_id"] for r in template_leaks.without_leaks(docs, items).orderBy("doc_id").collect()] == [2, 4, 5, 6]
 
 
+def test_template_leaks_reduce_few_documents(spark, monkeypatch):
+    # Invented texts: numbers around an item's words, a word with two forms of sigma, an item without two plain words in a row.
+    asks = ["12 green apples and 7 small pears cost 9 euros today", "ΟΔΟΣ ΟΔΟΣ ΟΔΟΣ ΟΔΟΣ ΟΔΟΣ ΟΔΟΣ", "one 1 two 2 three 3 four 4 five 5 six 6"]
+    items = spark.createDataFrame(list(enumerate(asks)), "item_id long, text string")
+    texts = ["so 15 green apples and 8 small pears cost 3 euros today", f"ο {asks[1]}.", f"count {asks[2]} "] + [" ".join(prose(k, 40)) for k in range(50)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {(r["doc_id"], r["item_id"]) for r in template_leaks.leaks(docs, items).collect()} == {(0, 0), (1, 1), (2, 2)}
+
+    reduced, hashed = [], template_leaks._hashed
+    monkeypatch.setattr(template_leaks, "_hashed", lambda texts, *rest: reduced.append(texts.count()) or hashed(texts, *rest))
+    assert template_leaks.leaks(docs, items.where("item_id = 0")).count() == 1
+    assert reduced == [1, 1]
+
+
 def test_languages(spark, empty):
     # Invented languages, each with letters of its own.
     sounds = {"en": "th wh ing", "de": "sch ung pf", "fr": "eau oi ç", "es": "ción ñ ue"}
