@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from staymart.functions import review_text as rt
 from staymart.plans.calendar import latest_calendar, occupancy_by_neighbourhood_month
 from staymart.plans.listings import latest_listings
-from staymart.plans.reviews import parse_and_score
-from staymart.operators.joins import bounded_broadcast
+from staymart.plans.reviews import parse_score_and_cover
 from staymart.session import cut_lineage, run_folder
 from staymart.sources.tables import Inputs
 
@@ -81,15 +80,8 @@ def train_price_model(current: DataFrame, seed: int = 7, model_path: str | None
 
 def polarity_rows(review_lines: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Parsed reviews with lexicon score, lexicon coverage flag, polarity label and tokens."""
-    scored = parse_and_score(review_lines, lexicon)
-    toks = rt.tokens(F.col("review"))
-    lex_words = lexicon.where(F.col("kind") == "word").select(F.col("token").alias("_w"))
-    exploded = scored.select("file", "line_no", F.explode(toks).alias("_t"))
-    covered = exploded.join(bounded_broadcast(lex_words), exploded["_t"] == lex_words["_w"], "left_semi")
-    covered = covered.select("file", "line_no").distinct().withColumn("covered", F.lit(True))
-    out = scored.join(covered, ["file", "line_no"], "left").withColumn("covered", F.coalesce("covered", F.lit(False)))
     label = F.when(F.col("sentiment") >= 0.05, 2.0).when(F.col("sentiment") <= -0.05, 0.0).otherwise(1.0)
-    return out.withColumn("label", label).withColumn("tokens", toks)
+    return parse_score_and_cover(review_lines, lexicon).withColumn("label", label).withColumn("tokens", rt.tokens(F.col("review")))
 
 
 def polarity_pipeline() -> Pipeline:

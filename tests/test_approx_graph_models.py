@@ -14,7 +14,7 @@ from staymart.operators.graph import connected_components
 from staymart.operators.similarity import candidate_pairs, similar_pairs
 from staymart.plans import models
 from staymart.plans.calendar import latest_calendar
-from staymart.plans.reviews import headers, parse_dumps
+from staymart.plans.reviews import headers, parse_and_score, parse_dumps
 from staymart.functions import review_text as rt
 
 
@@ -148,6 +148,20 @@ def test_occupancy_trend_recovers_a_line(spark):
     assert r["forecast_occupancy"] == pytest.approx(0.45, abs=1e-9)
 
 
+def test_polarity_rows_parse_reviews_once(spark, capsys):
+    # Invented reviews: one with a word of the lexicon, one with a booster only, one without either.
+    texts = ["a Lovely flat", "very close", "near a station"]
+    lines = [("BerlinReviews_0.txt", k + 1, f"Review {k} of listing {k} on 2020-01-01 : {t}".encode()) for k, t in enumerate(texts)]
+    lexicon = spark.createDataFrame([("lovely", 2.5, "word"), ("very", None, "booster")], "token string, valence double, kind string")
+    lines = spark.createDataFrame(lines, "file string, line_no int, line binary")
+    rows, scans = models.polarity_rows(lines, lexicon), []
+    for frame in (rows, parse_and_score(lines, lexicon)):
+        frame.explain()
+        scans.append(capsys.readouterr().out.count("Scan ExistingRDD[file"))
+    assert scans[0] == scans[1] > 0
+    assert {r["line_no"]: (r["covered"], r["label"]) for r in rows.collect()} == {1: (True, 2.0), 2: (False, 1.0), 3: (False, 1.0)}
+
+
 def test_polarity_classifier_held_out_accuracy(spark, sf001):
     lines = spark.read.parquet(os.path.join(sf001, "review_lines.parquet"))
     lexicon = spark.read.parquet(os.path.join(sf001, "lexicon.parquet"))
